@@ -46,16 +46,13 @@ def _filled(c: str) -> Column:
 
 
 def sheet_extents(inventory: DataFrame) -> DataFrame:
-    """Per sheet: last titled row, last described row, row count and first/last ``row_no``.
+    """Per sheet: the last row with a title and the last row with a description.
 
     One partial aggregation; a sheet holding most rows costs no more than any other.
     """
     return inventory.groupBy("sheet").agg(
         F.max(F.when(_filled("lot_title"), F.col("row_no"))).alias("last_title"),
         F.max(F.when(_filled("lot_description"), F.col("row_no"))).alias("last_description"),
-        F.count(F.lit(1)).alias("sheet_rows"),
-        F.min("row_no").alias("first_row"),
-        F.max("row_no").alias("last_row"),
     )
 
 
@@ -97,19 +94,6 @@ def assign_handles(titled: DataFrame) -> DataFrame:
     ).drop("slug_no")
 
 
-def assign_positions(rows: DataFrame) -> DataFrame:
-    """Add ``position`` = 1-based place of the row in its sheet by ``row_no``.
-
-    Sheets whose ``row_no`` values are dense take ``row_no - first_row + 1`` with no shuffle;
-    only sheets with gaps are numbered by ``number_within``. ``rows`` must hold every row of a
-    sheet up to the rows being numbered.
-    """
-    dense = F.col("sheet_rows") == F.col("last_row") - F.col("first_row") + 1
-    direct = rows.where(dense).withColumn("position", F.col("row_no") - F.col("first_row") + 1)
-    gappy = number_within(rows.where(~dense), ["sheet"], "row_no", "position")
-    return direct.unionByName(gappy)
-
-
 def lot_handles(inventory: DataFrame) -> DataFrame:
     """Rows up to each sheet's last title, rejected ones included, with slug and handle."""
     return assign_handles(classify_lots(inventory).where("titled"))
@@ -139,21 +123,22 @@ def product_frame(
     """Accepted products of every sheet: ``sheet, row_no, handle, number, title, body, type, tags,
     price, ordinal, vendor`` (plus any ``keep`` columns such as ``slug``).
 
-    ``body`` and ``ordinal`` are '' for rows below the last description. Text fields are passed
-    through unchanged with null as ''.
+    ``ordinal`` is the row's number among the sheet's data rows: ``row_no`` is the row's position
+    in the tab and the header is row 1, so it is ``row_no - 1``, with no shuffle and unaffected by
+    rows missing from the table. ``body`` and ``ordinal`` are '' for rows below the last
+    description. Text fields are passed through unchanged with null as ''.
     """
-    titled = assign_handles(classify_lots(inventory).where("titled"))
-    positioned = assign_positions(titled).where(F.col("reasons").isNull())
+    accepted = assign_handles(classify_lots(inventory).where("titled")).where(F.col("reasons").isNull())
     described = F.col("row_no") <= F.coalesce("last_description", F.lit(0))
     fields = [description_field(F.col("lot_description"), lbl) for lbl in LABELS]
-    products = positioned.select(
+    products = accepted.select(
         "sheet", "row_no", "handle", *keep,
         F.coalesce("lot_number", F.lit("")).alias("number"),
         F.coalesce("lot_title", F.lit("")).alias("title"),
         F.when(described, body_html(fields, heading, footer)).otherwise(F.lit("")).alias("body"),
         F.coalesce("genres", F.lit("")).alias("type"),
         F.coalesce("reserve", F.lit("")).alias("price"),
-        F.when(described, F.col("position").cast("string")).otherwise(F.lit("")).alias("ordinal"),
+        F.when(described, (F.col("row_no") - 1).cast("string")).otherwise(F.lit("")).alias("ordinal"),
         F.lit(vendor).alias("vendor"),
     )
     return genre_tags(products, tag_rows).select(*PRODUCT_COLUMNS, *keep)

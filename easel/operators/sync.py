@@ -152,7 +152,7 @@ def multi_sheet_sync(products: DataFrame, store_products: DataFrame, sheet_order
     return catalog_upsert(merge_sheets(products, sheet_order), store_products)
 
 
-def replacement_images(incoming: DataFrame, nodes: DataFrame) -> DataFrame:
+def replacement_images(incoming: DataFrame, nodes: DataFrame, with_fileid: bool = False) -> DataFrame:
     """New image lists for ``incoming`` products (``sheet, handle, number``).
 
     The root is the folder named like the sheet and the lot folder the child named like the
@@ -181,6 +181,7 @@ def replacement_images(incoming: DataFrame, nodes: DataFrame) -> DataFrame:
         "handle",
         F.row_number().over(by_name).cast("int").alias("image_position"),
         transliterate(F.col("name")).alias("filename"),
+        *([F.col("id").alias("fileid")] if with_fileid else []),
     )
 
 

@@ -442,3 +442,41 @@ def missing_collections(spark: SparkSession, tables: str) -> DataFrame:
 def collection_scope(spark: SparkSession, tables: str) -> DataFrame:
     """Collections with their published scope."""
     return coll.collection_scope(_t(spark, tables, "collection_listings"), _t(spark, tables, "custom_collections"))
+
+
+# ---- analytics -----------------------------------------------------------------------------
+
+def double_listed_paintings(spark: SparkSession, tables: str) -> DataFrame:
+    """Products linked through byte-identical photos, as connected groups."""
+    from easel.operators import analytics
+    matches = images.product_images(_products(spark, tables), _listing(spark, tables))
+    hashes = images.content_hashes(_t(spark, tables, "file_contents"))
+    return analytics.double_listed_paintings(matches, hashes)
+
+
+def approx_distinct_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-sheet estimated distinct titles, genres and photos."""
+    from easel.operators import analytics
+    prods = _products(spark, tables, keep=("slug",))
+    matches = images.product_images(prods, _listing(spark, tables))
+    return analytics.approx_distinct_counts(prods, matches)
+
+
+def photo_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median and 90th-percentile photo size per root."""
+    from easel.operators import analytics
+    nodes = _t(spark, tables, "folder_nodes")
+    return analytics.photo_size_quantiles(tree.image_listing(nodes), nodes)
+
+
+def similar_lot_titles(spark: SparkSession, tables: str) -> DataFrame:
+    """Near-duplicate title pairs within a sheet."""
+    from easel.operators import analytics
+    return analytics.similar_lot_titles(_products(spark, tables, keep=("slug",)))
+
+
+def genre_suggestion(spark: SparkSession, tables: str) -> DataFrame:
+    """Dictionary genre suggestions for products with a blank or unknown genre."""
+    from easel.operators import analytics
+    dictionary = tags.tag_lookup(_t(spark, tables, "tag_rows"))
+    return analytics.genre_suggestion(_products(spark, tables), dictionary)

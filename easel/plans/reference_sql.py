@@ -30,8 +30,7 @@ rej AS (
               WHEN row_no > l_row AND any_filled THEN 'PAST_LAST_TITLE' END AS reasons
   FROM cls),
 titled AS (
-  SELECT c.*, array_to_string(regexp_extract_all(lower(coalesce(c.lot_title, '')), '[\p{L}\p{N}_]+'), '-') AS slug,
-         row_number() OVER (PARTITION BY c.sheet ORDER BY c.row_no) AS pos
+  SELECT c.*, array_to_string(regexp_extract_all(lower(coalesce(c.lot_title, '')), '[\p{L}\p{N}_]+'), '-') AS slug
   FROM cls c WHERE c.row_no <= c.l_row),
 handles AS (
   SELECT t.*, row_number() OVER (PARTITION BY t.sheet, t.slug ORDER BY t.row_no) AS slug_no
@@ -51,7 +50,7 @@ products AS (
            || '<br> * ' || regexp_extract(h.lot_description, 'CONDITION[^\n]*') || '</p>'
          ELSE '' END AS body,
          coalesce(h.genres, '') AS type, coalesce(tm.tags, '') AS tags, coalesce(h.reserve, '') AS price,
-         CASE WHEN h.row_no <= h.d_row THEN CAST(h.pos AS VARCHAR) ELSE '' END AS ordinal,
+         CASE WHEN h.row_no <= h.d_row THEN CAST(h.row_no - 1 AS VARCHAR) ELSE '' END AS ordinal,
          '""" + DEFAULT_VENDOR + r"""' AS vendor
   FROM handles h LEFT JOIN tag_map tm ON coalesce(h.genres, '') = tm.genre
   WHERE NOT (h.row_no <= least(h.l_row, h.d_row) AND len(h.missing) > 0))
