@@ -353,6 +353,12 @@ SELECT p.handle,
 FROM products p WHERE p.sheet = 'Stock'
 """
 
+DAILY_PHOTO_UPLOADS = """
+WITH files AS (SELECT DISTINCT id, modified_at, size_bytes FROM folder_nodes WHERE NOT is_folder)
+SELECT CAST(modified_at AS DATE) AS day, count(*) AS files, coalesce(sum(coalesce(size_bytes, 0)), 0) AS bytes
+FROM files GROUP BY 1
+"""
+
 # Job name -> statement, for every job whose result the SQL states exactly.
 REFERENCE_SQL = {
     "product_frame": PRODUCT_FRAME,
@@ -398,4 +404,7 @@ REFERENCE_SQL = {
     "collection_names": COLLECTION_NAMES,
     "missing_collections": MISSING_COLLECTIONS,
     "product_payload": PRODUCT_PAYLOAD,
+    "image_listing_stream": IMAGE_LISTING,
+    "sync_plan_stream": SYNC_PLAN,
+    "daily_photo_uploads": DAILY_PHOTO_UPLOADS,
 }
