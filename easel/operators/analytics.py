@@ -25,7 +25,7 @@ def min_label_components(edges: DataFrame, node: str, item: str) -> DataFrame:
     shared by a third of all nodes. Returns ``node, label``; ``node`` must be orderable.
     """
     edges = cut_lineage(edges.select(node, item).distinct())
-    labels = cut_lineage(edges.select(node).distinct().withColumn("label", F.col(node)))
+    labels = edges.select(node).distinct().withColumn("label", F.col(node))
     while True:
         item_min = edges.join(labels, node).groupBy(item).agg(F.min("label").alias("item_label"))
         offered = edges.join(item_min, item).groupBy(node).agg(F.min("item_label").alias("offer"))
@@ -35,7 +35,7 @@ def min_label_components(edges: DataFrame, node: str, item: str) -> DataFrame:
                 (F.coalesce("offer", "label") < F.col("label")).alias("_moved"),
             )
         )
-        moved = nxt.where("_moved").limit(1).count() > 0
+        moved = not nxt.where("_moved").isEmpty()
         labels = nxt.drop("_moved")
         if not moved:
             return labels

@@ -67,12 +67,10 @@ def descendants(nodes: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     parents = nodes.select(F.col("parent_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     internal = cut_lineage(nodes.join(parents, "id", "left_semi").select("id", "parent_id", "name"))
-    frontier = cut_lineage(
-        seeds.select(
-            "seed_id", "seed_name", F.col("seed_id").alias("id"), F.col("seed_name").alias("name"),
-            F.col("seed_name").alias("path"), F.lit(0).alias("depth"),
-            F.lit(None).cast("string").alias("branch"),
-        )
+    frontier = seeds.select(
+        "seed_id", "seed_name", F.col("seed_id").alias("id"), F.col("seed_name").alias("name"),
+        F.col("seed_name").alias("path"), F.lit(0).alias("depth"),
+        F.lit(None).cast("string").alias("branch"),
     )
     containers = frontier
     while True:

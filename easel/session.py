@@ -50,7 +50,8 @@ def cut_lineage(df):
 
     Used inside iterative jobs (tree walks, label propagation) so that each round starts from
     stored data instead of replaying all previous rounds, and so that a lost executor only
-    costs the current round.
+    costs the current round. An eager checkpoint computes the plan once while writing it, and
+    unlike ``persist`` it leaves no cache entry for later plans to be matched against.
     """
     if not df.sparkSession.sparkContext.getCheckpointDir():
         df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
