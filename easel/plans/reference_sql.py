@@ -359,6 +359,88 @@ SELECT CAST(modified_at AS DATE) AS day, count(*) AS files, coalesce(sum(coalesc
 FROM files GROUP BY 1
 """
 
+def _translit_sql(column: str) -> str:
+    from easel.functions.text import TRANSLIT
+    expr = column
+    for ru, lat in TRANSLIT.items():
+        expr = f"replace({expr}, '{ru}', '{lat.replace(chr(39), chr(39) * 2)}')"
+        cap = lat[:1].upper() + lat[1:]
+        expr = f"replace({expr}, '{ru.upper()}', '{cap.replace(chr(39), chr(39) * 2)}')"
+    return expr
+
+
+LATIN_FILENAMES = (
+    "SELECT name, " + _translit_sql("name") + " AS latin FROM (SELECT DISTINCT name FROM folder_nodes WHERE NOT is_folder)"
+)
+IMAGE_REPLACE = _with(LOT_CLASSES_CTE) + """
+, nodes AS (SELECT DISTINCT * FROM folder_nodes),
+inc AS (SELECT * FROM products WHERE sheet = 'Stock'),
+roots AS (SELECT name AS sheet, max(id) AS root_id FROM nodes WHERE is_folder AND name IN (SELECT sheet FROM inc) GROUP BY 1),
+lots AS (SELECT parent_id AS root_id, name AS number, max(id) AS lot_id FROM nodes
+         WHERE is_folder AND parent_id IN (SELECT root_id FROM roots) GROUP BY 1, 2),
+files AS (SELECT parent_id AS lot_id, name, id FROM nodes WHERE NOT is_folder),
+fresh AS (
+  SELECT i.handle, CAST(row_number() OVER (PARTITION BY i.sheet, i.handle ORDER BY f.name, f.id) AS INTEGER) AS image_position,
+         """ + _translit_sql("f.name") + """ AS filename
+  FROM inc i JOIN roots r ON r.sheet = i.sheet JOIN lots l ON l.root_id = r.root_id AND l.number = i.number
+  JOIN files f ON f.lot_id = l.lot_id)
+SELECT * FROM fresh
+UNION ALL
+SELECT DISTINCT handle, image_position, filename FROM store_images WHERE handle NOT IN (SELECT handle FROM inc)
+"""
+_INDEX_ROOTS = """
+pool AS (SELECT rootfolder AS name FROM image_index UNION SELECT name FROM top_names UNION SELECT 'Stock'),
+refreshed AS (SELECT DISTINCT name FROM pool WHERE name = 'Stock' OR starts_with(name, 'Auction')),
+chosen_r AS (SELECT name, max(id) AS id FROM nodes WHERE is_folder AND name IN (SELECT name FROM refreshed) GROUP BY name),
+walk_r(root_name, root_id, id, name, depth) AS (
+  SELECT name, id, id, name, 0 FROM chosen_r
+  UNION ALL
+  SELECT w.root_name, w.root_id, c.id, c.name, w.depth + 1
+  FROM walk_r w JOIN nodes c ON c.parent_id = w.id WHERE c.is_folder AND c.id <> w.root_id),
+fresh AS (
+  SELECT w.root_name AS rootfolder, w.name AS foldername, w.id AS folderid, f.name AS filename, f.id AS fileid
+  FROM walk_r w JOIN nodes f ON f.parent_id = w.id WHERE NOT f.is_folder AND w.depth >= 1)
+"""
+IMAGE_INDEX_REFRESH = _with(LISTING_CTE, _INDEX_ROOTS) + """
+SELECT * FROM image_index WHERE rootfolder NOT IN (SELECT name FROM refreshed)
+UNION ALL SELECT * FROM fresh
+"""
+INDEX_DRIFT = _with(LISTING_CTE) + """
+, roots AS (SELECT DISTINCT rootfolder AS name FROM image_index),
+chosen_d AS (SELECT name, max(id) AS id FROM nodes WHERE is_folder AND name IN (SELECT name FROM roots) GROUP BY name),
+walk_d(root_name, root_id, id, name, depth) AS (
+  SELECT name, id, id, name, 0 FROM chosen_d
+  UNION ALL
+  SELECT w.root_name, w.root_id, c.id, c.name, w.depth + 1
+  FROM walk_d w JOIN nodes c ON c.parent_id = w.id WHERE c.is_folder AND c.id <> w.root_id),
+fresh AS (
+  SELECT w.root_name AS rootfolder, w.name AS foldername, w.id AS folderid, f.name AS filename, f.id AS fileid
+  FROM walk_d w JOIN nodes f ON f.parent_id = w.id WHERE NOT f.is_folder AND w.depth >= 1)
+SELECT coalesce(f.fileid, o.fileid) AS fileid,
+  CASE WHEN o.fileid IS NULL THEN 'added' WHEN f.fileid IS NULL THEN 'removed' ELSE 'changed' END AS status,
+  CASE WHEN f.fileid IS NOT NULL THEN f.rootfolder ELSE o.rootfolder END AS rootfolder,
+  CASE WHEN f.fileid IS NOT NULL THEN f.foldername ELSE o.foldername END AS foldername,
+  CASE WHEN f.fileid IS NOT NULL THEN f.filename ELSE o.filename END AS filename
+FROM fresh f FULL JOIN image_index o ON f.fileid = o.fileid
+WHERE o.fileid IS NULL OR f.fileid IS NULL OR f.rootfolder IS DISTINCT FROM o.rootfolder
+   OR f.foldername IS DISTINCT FROM o.foldername OR f.folderid IS DISTINCT FROM o.folderid
+   OR f.filename IS DISTINCT FROM o.filename
+"""
+NEAR_MISS_IMAGE_FOLDERS = _with(LISTING_CTE) + r"""
+, orphans AS (
+  SELECT DISTINCT rootfolder, foldername FROM listing l
+  WHERE NOT EXISTS (SELECT 1 FROM lot_rows r WHERE r.sheet = l.rootfolder AND r.lot_number = l.foldername)),
+lots AS (SELECT DISTINCT sheet, lot_number FROM lot_rows WHERE lot_number IS NOT NULL)
+SELECT o.rootfolder, o.foldername, l.sheet, l.lot_number FROM orphans o JOIN lots l
+  ON lower(trim(o.rootfolder)) = lower(trim(l.sheet))
+ AND coalesce(nullif(ltrim(lower(trim(o.foldername)), '0'), ''), '0')
+   = coalesce(nullif(ltrim(lower(trim(l.lot_number)), '0'), ''), '0')
+"""
+INTAKE_PRODUCTS = _with(LOT_CLASSES_CTE.replace("FROM lot_rows", "FROM ingested")
+                        .replace("ext AS (", "ingested AS (" + SHEET_INGEST.strip() + "),\next AS (", 1)) + (
+    "SELECT sheet, row_no, handle, number, title, body, type, tags, price, ordinal, vendor FROM products"
+)
+
 # Job name -> statement, for every job whose result the SQL states exactly.
 REFERENCE_SQL = {
     "product_frame": PRODUCT_FRAME,
@@ -407,4 +489,10 @@ REFERENCE_SQL = {
     "image_listing_stream": IMAGE_LISTING,
     "sync_plan_stream": SYNC_PLAN,
     "daily_photo_uploads": DAILY_PHOTO_UPLOADS,
+    "latin_filenames": LATIN_FILENAMES,
+    "image_replace": IMAGE_REPLACE,
+    "image_index_refresh": IMAGE_INDEX_REFRESH,
+    "index_drift": INDEX_DRIFT,
+    "near_miss_image_folders": NEAR_MISS_IMAGE_FOLDERS,
+    "intake_products": INTAKE_PRODUCTS,
 }
