@@ -19,8 +19,12 @@ UPDATE_FIELDS = {"body_html": "body", "product_type": "type", "tags": "tags", "v
 
 
 def store_snapshot(store_products: DataFrame) -> DataFrame:
-    """Store products with repeated export rows collapsed (one row per id and handle)."""
-    return store_products.dropDuplicates(["id", "handle"])
+    """Store products with repeated export rows collapsed (one row per id and handle).
+
+    Rows are hash-partitioned by ``handle`` first: that satisfies the deduplication and the
+    joins by handle that follow, so the store is shuffled once.
+    """
+    return store_products.repartition("handle").dropDuplicates(["id", "handle"])
 
 
 def store_handle_index(store_products: DataFrame) -> DataFrame:

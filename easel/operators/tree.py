@@ -194,14 +194,21 @@ def duplicate_folder_names(nodes: DataFrame) -> DataFrame:
 
 def lot_folder_photo_counts(nodes: DataFrame) -> DataFrame:
     """Distinct files per (grandparent folder name, parent folder name), the exact-name photo
-    count a lot gets from the folder named like its number inside a folder named like its sheet."""
+    count a lot gets from the folder named like its number inside a folder named like its sheet.
+
+    Files are counted per parent folder first (a partial aggregation), so only one row per
+    folder reaches the joins with folder names, however many photos a folder holds."""
     unique = distinct_nodes(nodes)
     folders = unique.where(F.col("is_folder")).select("id", "parent_id", "name")
-    files = unique.where(~F.col("is_folder")).select(F.col("id").alias("file_id"), F.col("parent_id").alias("lot_id"))
+    per_folder = (
+        unique.where(~F.col("is_folder"))
+        .groupBy(F.col("parent_id").alias("lot_id"))
+        .agg(F.count(F.lit(1)).alias("files"))
+    )
     lots = folders.select(F.col("id").alias("lot_id"), F.col("parent_id").alias("root_id"), F.col("name").alias("number"))
     roots = folders.select(F.col("id").alias("root_id"), F.col("name").alias("sheet"))
     return (
-        files.join(lots, "lot_id").join(roots, "root_id")
+        per_folder.join(lots, "lot_id").join(roots, "root_id")
         .groupBy("sheet", "number")
-        .agg(F.count(F.lit(1)).alias("photos"))
+        .agg(F.sum("files").alias("photos"))
     )
