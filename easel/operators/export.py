@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from easel.operators.products import PRODUCT_DEFAULTS
+from easel.operators.sequence import number_within, order_key
 
 # Import columns by 1-based position; positions not listed stay blank.
 IMPORT_COLUMNS = {
@@ -70,9 +71,10 @@ def image_rows(products: DataFrame, listing: DataFrame, key: str = "number", rep
         F.col("rootfolder").alias("sheet"), F.col("foldername").alias(key), "filename", "fileid"
     )
     joined = products.join(images, ["sheet", key], "left")
-    by_name = Window.partitionBy("sheet", "handle").orderBy("filename", "fileid")
-    pos = F.when(F.col("fileid").isNotNull(), F.row_number().over(by_name))
-    rows = joined.withColumn("_pos", pos)
+    with_image = order_key(joined.where(F.col("fileid").isNotNull()), ["filename", "fileid"], "_order")
+    numbered = number_within(with_image, ["sheet", "handle"], "_order", "_pos").drop("_order")
+    bare = joined.where(F.col("fileid").isNull()).withColumn("_pos", F.lit(None).cast("long"))
+    rows = numbered.unionByName(bare)
     later = F.col("_pos") > 1
     blank_later = {
         c: F.when(later, F.lit("")).otherwise(F.col(c))

@@ -55,3 +55,34 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def order_key(df: DataFrame, order_cols: Sequence[str], out: str) -> DataFrame:
+    """Add ``out`` = the row's 0-based position in the global order of ``order_cols``.
+
+    The rows are range-partitioned and sorted (the sampled range bounds split any run of equal
+    leading values over many tasks) and each row takes its index inside its partition. The
+    sorted rows are checkpointed so every later read sees the same partitioning; then the row
+    count of each partition (one number per partition, not per row) gives the partition's
+    offset, applied as a literal map. ``order_cols`` should identify a row, so the order has no
+    ties.
+    """
+    from easel.session import cut_lineage
+
+    sorted_rows = cut_lineage(
+        df.orderBy(*order_cols).select(
+            "*",
+            F.spark_partition_id().alias("_ok_part"),
+            F.monotonically_increasing_id().alias("_ok_mid"),
+        )
+    )
+    counts = sorted(
+        (r[0], r[1]) for r in sorted_rows.groupBy("_ok_part").agg(F.count(F.lit(1))).collect()
+    )
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets += [F.lit(part), F.lit(running)]
+        running += n
+    offset = F.element_at(F.create_map(*offsets), F.col("_ok_part")) if offsets else F.lit(0)
+    local = F.col("_ok_mid") - F.shiftleft(F.col("_ok_part").cast("long"), 33)
+    return sorted_rows.withColumn(out, (offset + local).cast("long")).drop("_ok_part", "_ok_mid")
