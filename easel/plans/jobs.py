@@ -164,6 +164,18 @@ def sheet_ingest(spark: SparkSession, tables: str, output: str | None = None) ->
     return write_partitioned(bound, f"{out}/rows", "sheet")
 
 
+def ingest_csv_sheets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bind raw tabs exported as ``<sheet>.csv`` files (one per tab) into inventory rows.
+
+    Same rules as ``sheet_ingest``: a tab missing a required header is quarantined.
+    """
+    from easel.sources.sheets import read_sheet_csv
+    bound, quarantined = headers.bind_rows(read_sheet_csv(spark, folder))
+    out = output or run_folder(spark, "sheet_ingest")
+    write_snapshot(quarantined, f"{out}/quarantine")
+    return write_partitioned(bound, f"{out}/rows", "sheet")
+
+
 def intake_products(spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR, output: str | None = None) -> DataFrame:
     """Products of raw intake tabs: header binding, then the product rules per tab.
 

@@ -100,3 +100,16 @@ def write_import_sheets(rows: DataFrame, path: str) -> None:
         .option("emptyValue", "")
         .csv(path)
     )
+
+
+def export_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Dump a frame for inspection as Parquet or as CSV with a header (values kept exactly)."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        (
+            writer.option("header", "true").option("escape", '"').option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path)
+        )
+    else:
+        writer.parquet(path)

@@ -66,3 +66,13 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of ``base`` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+
+
+def read_store_products(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Existing store products as ``id, handle`` from a store snapshot folder or file."""
+    return spark.read.schema(SCHEMAS["store_products"]).parquet(snapshot).select("id", "handle")
+
+
+def read_collections(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Existing collections as ``id, title`` from a collection-listing snapshot."""
+    return spark.read.schema(SCHEMAS["collection_listings"]).parquet(snapshot).select("id", "title")

@@ -72,3 +72,29 @@ def test_full_sync_resumes(spark, sf001, scratch):
     assert {r[1] for r in rows} <= {"create", "update"}
     upserted = spark.read.parquet(os.path.join(scratch, "store_products"))
     assert upserted.where(F.col("id").isNull()).count() == sum(1 for r in rows if r[1] == "create")
+
+
+def test_import_sheet_csv_round_trip(spark, sf001, scratch):
+    from easel.operators.export import import_header
+    from easel.plans import jobs
+    out = os.path.join(scratch, "import")
+    rows = jobs.import_sheet(spark, sf001, output=out)
+    stock = [d for d in os.listdir(out) if d.startswith("sheet=Stock")][0]
+    back = spark.read.option("multiLine", "true").option("escape", '"').csv(os.path.join(out, stock)).collect()
+    assert [c or "" for c in back[0]] == import_header()
+    expected = rows.where("sheet = 'Stock'").count()
+    assert len(back) == expected + 1
+    handles = [r[0] for r in back[1:]]
+    assert handles[0] != "" and "" not in handles
+
+
+def test_csv_sheets_bind_by_header(spark, scratch):
+    from easel.plans import jobs
+    folder = os.path.join(scratch, "tabs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "Good.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Notes,Lot Number,Lot Title,Lot Description,Reserve,Genres\nx,1,A,\"TITLE: a\nSIZE: b\",10,g\n")
+    with open(os.path.join(folder, "Bad.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Lot Number,Lot Title,Lot Description,Reserve ,Genres\n1,A,d,10,g\n")
+    rows = jobs.ingest_csv_sheets(spark, folder, output=os.path.join(scratch, "out")).collect()
+    assert [(r.sheet, r.row_no, r.lot_number, r.lot_description) for r in rows] == [("Good", 2, "1", "TITLE: a\nSIZE: b")]
