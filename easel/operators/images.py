@@ -189,8 +189,3 @@ def staged_paths(listing: DataFrame, target: str) -> DataFrame:
         listing.select(image_path(F.lit(target), "rootfolder", "foldername", "filename").alias("path"), "fileid")
         .groupBy("path").agg(F.max("fileid").alias("fileid"))
     )
-
-
-def node_names(nodes: DataFrame) -> DataFrame:
-    """``id, name`` of every distinct node."""
-    return distinct_nodes(nodes).select("id", "name")

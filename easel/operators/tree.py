@@ -25,11 +25,11 @@ def distinct_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.dropDuplicates(["id"])
 
 
-def as_names(spark_df_or_names, like: DataFrame) -> DataFrame:
+def as_names(names_or_frame, like: DataFrame) -> DataFrame:
     """A one-column ``name`` frame from a list of names or a frame that has a ``name`` column."""
-    if isinstance(spark_df_or_names, DataFrame):
-        return spark_df_or_names.select("name").distinct()
-    names = list(dict.fromkeys(spark_df_or_names))
+    if isinstance(names_or_frame, DataFrame):
+        return names_or_frame.select("name").distinct()
+    names = list(dict.fromkeys(names_or_frame))
     return like.sparkSession.createDataFrame([(n,) for n in names], "name string")
 
 

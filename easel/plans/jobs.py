@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from easel.operators import collections as coll
@@ -114,7 +114,6 @@ def frequent_titles(spark: SparkSession, tables: str, top: int = 10) -> DataFram
         .groupBy("slug").agg(F.count(F.lit(1)).alias("products"), F.count_distinct("sheet").alias("sheets"))
     )
     ranked = counted.orderBy(F.col("products").desc(), F.col("slug")).limit(top)
-    from pyspark.sql import Window
     return ranked.select(
         F.row_number().over(Window.orderBy(F.col("products").desc(), F.col("slug"))).cast("int").alias("rank"),
         "slug", "products", "sheets",
@@ -219,8 +218,10 @@ def root_sizes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def changed_roots(spark: SparkSession, tables: str, since: str = "2022-06-30 00:00:00") -> DataFrame:
-    """Roots with changes after ``since`` (UTC)."""
-    return tree.changed_roots(_t(spark, tables, "folder_nodes"), F.to_utc_timestamp(F.lit(since), "UTC"))
+    """Roots with changes after ``since``, read as a UTC time whatever the session time zone."""
+    import datetime as dt
+    instant = dt.datetime.fromisoformat(since).replace(tzinfo=dt.timezone.utc)
+    return tree.changed_roots(_t(spark, tables, "folder_nodes"), F.lit(instant))
 
 
 def duplicate_folder_names(spark: SparkSession, tables: str) -> DataFrame:
