@@ -28,7 +28,9 @@ def header_bindings(cells: DataFrame) -> DataFrame:
     for field in REQUIRED_HEADERS:
         from_right = F.coalesce(F.array_position(F.reverse("header"), F.lit(field)), F.lit(0))
         position = F.when(from_right > 0, F.lit(width + 1) - from_right)
-        matches = F.coalesce(F.size(F.filter("header", lambda h: h == F.lit(field))), F.lit(0))
+        matches = F.when(F.col("header").isNull(), F.lit(0)).otherwise(
+            F.size(F.filter("header", lambda h: h == F.lit(field)))
+        )
         entries.append(F.struct(
             F.lit(field).alias("field"), position.cast("int").alias("position"), matches.cast("int").alias("matches")
         ))
@@ -41,13 +43,16 @@ def binding_report(cells: DataFrame) -> DataFrame:
 
 
 def sheet_layouts(cells: DataFrame) -> DataFrame:
-    """One row per sheet: the bound position of each field and the names that are missing."""
+    """One row per sheet: the bound position of each field and the missing names, in field order."""
     b = header_bindings(cells)
-    return b.groupBy("sheet").agg(
+    positions = b.groupBy("sheet").agg(
         *[F.max(F.when(F.col("field") == name, F.col("position"))).alias(col)
-          for name, col in zip(REQUIRED_HEADERS, FIELD_COLUMNS)],
-        F.array_sort(F.collect_list(F.when(F.col("position").isNull(), F.col("field")))).alias("missing"),
+          for name, col in zip(REQUIRED_HEADERS, FIELD_COLUMNS)]
     )
+    missing = F.array_compact(F.array(*[
+        F.when(F.col(col).isNull(), F.lit(name)) for name, col in zip(REQUIRED_HEADERS, FIELD_COLUMNS)
+    ]))
+    return positions.withColumn("missing", missing)
 
 
 def bind_rows(cells: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -113,9 +113,11 @@ def refresh_index(index: DataFrame, listing: DataFrame, roots: DataFrame) -> Dat
     return kept.select(*IMAGE_COLUMNS).unionByName(listing.select(*IMAGE_COLUMNS))
 
 
-def read_index(index: DataFrame, nodes: DataFrame, roots: DataFrame, force: bool = False) -> DataFrame:
-    """Index rows for the requested roots; a root absent from the index (or every root, when
-    forced) is listed afresh from the folder tree. Also returns which roots were relisted."""
+def read_index(
+    index: DataFrame, nodes: DataFrame, roots: DataFrame, force: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Index rows for the requested roots, and the roots that were relisted: a root absent from
+    the index (or every root, when forced) is listed afresh from the folder tree."""
     wanted = roots.select("name").distinct()
     if force:
         relist = wanted

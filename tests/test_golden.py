@@ -208,3 +208,13 @@ def test_transliteration(spark):
     got = spark.createDataFrame([("фото_1.jpg",), ("Щука.JPG",), ("a.jpg",), ("їжак",)], "n string") \
         .select(transliterate(F.col("n")).alias("l")).collect()
     assert [r.l for r in got] == ["foto_1.jpg", "Schuka.JPG", "a.jpg", "їzhak"]
+
+
+def test_header_report_for_tab_without_header_row(spark):
+    schema = "sheet string, row_no long, " + ", ".join(f"cell_{i:02d} string" for i in range(1, 12))
+    df = spark.createDataFrame([("NoHeader", 2, "1", "A", None, None, None, None, None, None, None, None, None)], schema)
+    report = headers.binding_report(df).collect()
+    assert len(report) == 5 and all(r.position is None and r.matches == 0 for r in report)
+    bound, quarantined = headers.bind_rows(df)
+    assert bound.count() == 0
+    assert quarantined.collect()[0].missing == "Lot Number,Lot Title,Lot Description,Reserve,Genres"
