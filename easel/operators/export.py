@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from easel.operators.products import PRODUCT_DEFAULTS
-from easel.operators.sequence import number_within, order_key
+from easel.operators.sequence import rank_within
 
 # Import columns by 1-based position; positions not listed stay blank.
 IMPORT_COLUMNS = {
@@ -71,8 +71,7 @@ def image_rows(products: DataFrame, listing: DataFrame, key: str = "number", rep
         F.col("rootfolder").alias("sheet"), F.col("foldername").alias(key), "filename", "fileid"
     )
     joined = products.join(images, ["sheet", key], "left")
-    with_image = order_key(joined.where(F.col("fileid").isNotNull()), ["filename", "fileid"], "_order")
-    numbered = number_within(with_image, ["sheet", "handle"], "_order", "_pos").drop("_order")
+    numbered = rank_within(joined.where(F.col("fileid").isNotNull()), ["sheet", "handle"], ["filename", "fileid"], "_pos")
     bare = joined.where(F.col("fileid").isNull()).withColumn("_pos", F.lit(None).cast("long"))
     rows = numbered.unionByName(bare)
     later = F.col("_pos") > 1

@@ -86,3 +86,29 @@ def order_key(df: DataFrame, order_cols: Sequence[str], out: str) -> DataFrame:
     offset = F.element_at(F.create_map(*offsets), F.col("_ok_part")) if offsets else F.lit(0)
     local = F.col("_ok_mid") - F.shiftleft(F.col("_ok_part").cast("long"), 33)
     return sorted_rows.withColumn(out, (offset + local).cast("long")).drop("_ok_part", "_ok_mid")
+
+
+# Groups with more rows than this are numbered without a single-task window.
+HOT_GROUP_ROWS = 1 << 20
+
+
+def rank_within(
+    df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], out: str, hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Add ``out`` = 1-based position of each row within ``keys``, ordered by ``order_cols``.
+
+    Group sizes come from one partial aggregation. Groups up to ``hot_rows`` rows are numbered
+    by an ordinary window; larger groups (at most ``rows / hot_rows`` of them, so their keys
+    can be broadcast) get an exact global order key and bucketed numbering, spreading one group
+    over many tasks. When no group is that large, only the ordinary window runs.
+    """
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rw_n"))
+    hot = sizes.where(F.col("_rw_n") > hot_rows).select(*keys)
+    by_order = Window.partitionBy(*keys).orderBy(*order_cols)
+    if hot.isEmpty():
+        return df.withColumn(out, F.row_number().over(by_order).cast("long"))
+    hot_keys = F.broadcast(hot)
+    cool = df.join(hot_keys, list(keys), "left_anti").withColumn(out, F.row_number().over(by_order).cast("long"))
+    keyed = order_key(df.join(hot_keys, list(keys), "left_semi"), [*keys, *order_cols], "_rw_order")
+    heavy = number_within(keyed, keys, "_rw_order", out).drop("_rw_order")
+    return cool.unionByName(heavy)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from easel.functions.text import transliterate
-from easel.operators.sequence import number_within, order_key
+from easel.operators.sequence import rank_within
 from easel.operators.tree import distinct_nodes, lot_folder_photo_counts
 from easel.sources.tables import STORE_COLUMNS
 
@@ -162,9 +162,8 @@ def replacement_images(incoming: DataFrame, nodes: DataFrame, with_fileid: bool
 
     The root is the folder named like the sheet and the lot folder the child named like the
     number, the greatest id winning when names repeat. Files directly in the lot folder are
-    numbered by ``(name, id)`` (an exact global order key, then bucketed numbering per product,
-    so a folder holding a large share of all photos is still spread over many tasks); file
-    names are transliterated to Latin.
+    numbered by ``(name, id)`` (``rank_within``: a folder holding a large share of all photos is
+    numbered over many tasks); file names are transliterated to Latin.
     """
     unique = distinct_nodes(nodes)
     folders = unique.where(F.col("is_folder")).select("id", "parent_id", "name")
@@ -183,8 +182,7 @@ def replacement_images(incoming: DataFrame, nodes: DataFrame, with_fileid: bool
         incoming.select("sheet", "handle", "number")
         .join(roots, "sheet").join(lots, ["root_id", "number"]).join(files, "lot_id")
     )
-    keyed = order_key(matched.select("sheet", "handle", "name", "id"), ["name", "id"], "_order")
-    numbered = number_within(keyed, ["sheet", "handle"], "_order", "_pos")
+    numbered = rank_within(matched.select("sheet", "handle", "name", "id"), ["sheet", "handle"], ["name", "id"], "_pos")
     return numbered.select(
         "handle",
         F.col("_pos").cast("int").alias("image_position"),

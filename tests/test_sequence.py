@@ -37,3 +37,13 @@ def test_broadcast_only_below_bound(spark):
     small = spark.range(5)
     assert "broadcast" in str(broadcast_if_small(small, 10)._jdf.queryExecution().logical()).lower()
     assert broadcast_if_small(small, 3) is small
+
+
+def test_rank_within_hot_and_cool_groups(spark):
+    from easel.operators.sequence import rank_within
+    rows = [("hot", f"n{i % 7}", i) for i in range(40)] + [("cool", "a", 1), ("cool", "b", 0)]
+    df = spark.createDataFrame(rows, "k string, name string, id long")
+    got = {(r.k, r.id): r.pos for r in rank_within(df, ["k"], ["name", "id"], "pos", hot_rows=5).collect()}
+    hot_sorted = sorted((name, i) for k, name, i in rows if k == "hot")
+    assert {("hot", i): p + 1 for p, (_, i) in enumerate(hot_sorted)}.items() <= got.items()
+    assert got[("cool", 1)] == 1 and got[("cool", 0)] == 2
