@@ -80,13 +80,18 @@ def classify_lots(inventory: DataFrame) -> DataFrame:
     return rows.withColumns({"titled": F.col("row_no") <= last_title, "reasons": reasons})
 
 
-def assign_handles(titled: DataFrame) -> DataFrame:
+def assign_handles(titled: DataFrame, inventory: DataFrame | None = None) -> DataFrame:
     """Add ``slug`` and ``handle``: the n-th row of a slug in a sheet gets ``slug(n)``.
 
     A slug never contains parentheses, so a numbered handle cannot collide with a plain one.
+    When the sheet's full ``inventory`` is given, the per-bucket counts come from it directly:
+    rows below the last title all follow every titled row, so counting them changes no number.
     """
     with_slug = titled.withColumn("slug", slug("lot_title"))
-    numbered = number_within(with_slug, ["sheet", "slug"], "row_no", "slug_no")
+    count_from = None
+    if inventory is not None:
+        count_from = inventory.select("sheet", "row_no", slug("lot_title").alias("slug"))
+    numbered = number_within(with_slug, ["sheet", "slug"], "row_no", "slug_no", count_from=count_from)
     return numbered.withColumn(
         "handle",
         F.when(F.col("slug_no") == 1, F.col("slug"))
@@ -96,7 +101,7 @@ def assign_handles(titled: DataFrame) -> DataFrame:
 
 def lot_handles(inventory: DataFrame) -> DataFrame:
     """Rows up to each sheet's last title, rejected ones included, with slug and handle."""
-    return assign_handles(classify_lots(inventory).where("titled"))
+    return assign_handles(classify_lots(inventory).where("titled"), inventory)
 
 
 def rejected_lots(inventory: DataFrame) -> DataFrame:
@@ -128,7 +133,7 @@ def product_frame(
     rows missing from the table. ``body`` and ``ordinal`` are '' for rows below the last
     description. Text fields are passed through unchanged with null as ''.
     """
-    accepted = assign_handles(classify_lots(inventory).where("titled")).where(F.col("reasons").isNull())
+    accepted = assign_handles(classify_lots(inventory).where("titled"), inventory).where(F.col("reasons").isNull())
     described = F.col("row_no") <= F.coalesce("last_description", F.lit(0))
     fields = [description_field(F.col("lot_description"), lbl) for lbl in LABELS]
     products = accepted.select(

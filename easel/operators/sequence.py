@@ -26,15 +26,21 @@ def number_within(
     order_col: str,
     out: str,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    count_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out`` = 1-based position of each row within ``keys``, ordered by numeric ``order_col``.
 
     Key columns must not be null. Ties in ``order_col`` are numbered in an arbitrary order.
+    ``count_from`` may supply the rows to count instead of ``df``: a superset whose extra rows
+    all come after every row of ``df`` in their group, so they never shift a number. It lets a
+    caller count from a narrow scan instead of recomputing ``df``'s filters.
     """
     bucket = "_seq_bucket"
     offset = "_seq_offset"
-    with_bucket = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_width)))
-    counts = with_bucket.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_seq_n"))
+    to_bucket = F.floor(F.col(order_col) / F.lit(bucket_width))
+    with_bucket = df.withColumn(bucket, to_bucket)
+    source = with_bucket if count_from is None else count_from.withColumn(bucket, to_bucket)
+    counts = source.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_seq_n"))
     earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         *keys, bucket, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias(offset)
@@ -97,11 +103,15 @@ def rank_within(
 ) -> DataFrame:
     """Add ``out`` = 1-based position of each row within ``keys``, ordered by ``order_cols``.
 
-    Group sizes come from one partial aggregation. Groups up to ``hot_rows`` rows are numbered
+    The input is checkpointed once, so the size check and the numbering read the same stored
+    rows. Group sizes come from one partial aggregation. Groups up to ``hot_rows`` rows are numbered
     by an ordinary window; larger groups (at most ``rows / hot_rows`` of them, so their keys
     can be broadcast) get an exact global order key and bucketed numbering, spreading one group
     over many tasks. When no group is that large, only the ordinary window runs.
     """
+    from easel.session import cut_lineage
+
+    df = cut_lineage(df)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rw_n"))
     hot = sizes.where(F.col("_rw_n") > hot_rows).select(*keys)
     by_order = Window.partitionBy(*keys).orderBy(*order_cols)
