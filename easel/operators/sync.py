@@ -39,11 +39,14 @@ def _store_ids(store_products: DataFrame) -> DataFrame:
     return store_products.groupBy("handle").agg(F.max("id").alias("store_id"))
 
 
-def sync_plan(products: DataFrame, nodes: DataFrame, store_products: DataFrame) -> DataFrame:
+def sync_plan(
+    products: DataFrame, nodes: DataFrame, store_products: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Per product: ``create`` or ``update`` (with the store id), tags, price and photo count.
 
     Photos are the distinct files in a folder named like the lot number inside a folder named
-    like the sheet, compared exactly.
+    like the sheet, compared exactly. Both lookups are unique per key, so every product keeps
+    exactly one row; ``keep`` names further product columns to carry through.
     """
     photos = lot_folder_photo_counts(nodes)
     return (
@@ -54,6 +57,7 @@ def sync_plan(products: DataFrame, nodes: DataFrame, store_products: DataFrame)
             F.when(F.col("store_id").isNotNull(), F.lit("update")).otherwise(F.lit("create")).alias("action"),
             "store_id", "tags", "price",
             F.coalesce("photos", F.lit(0)).cast("long").alias("photos"),
+            *keep,
         )
     )
 

@@ -354,23 +354,35 @@ def sync_plan(spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR) ->
 
 
 def sync_summary_by_sheet(spark: SparkSession, tables: str) -> DataFrame:
-    """One status line per sheet."""
+    """One status line per sheet.
+
+    The product frame is built once: each product is flagged with its plan action and with
+    whether any lot folder of the listing matches it, and all product counts come from one
+    aggregation per sheet (partial aggregation first, so a huge sheet is never one task).
+    """
     inv = _t(spark, tables, "lot_rows")
     prods = products.product_frame(inv, _t(spark, tables, "tag_rows"))
-    plan = sync.sync_plan(prods, _t(spark, tables, "folder_nodes"), _t(spark, tables, "store_products"))
-    no_images = images.lots_without_images(prods, _listing(spark, tables))
+    folders = (
+        _listing(spark, tables)
+        .select(F.col("rootfolder").alias("sheet"), F.col("foldername").alias("number"))
+        .distinct()
+        .withColumn("has_images", F.lit(True))
+    )
+    flagged = prods.join(folders, ["sheet", "number"], "left")
+    plan = sync.sync_plan(
+        flagged, _t(spark, tables, "folder_nodes"), _t(spark, tables, "store_products"), keep=["has_images"]
+    )
+    one = F.lit(1)
     parts = [
-        inv.groupBy("sheet").agg(F.count(F.lit(1)).alias("rows")),
-        products.rejected_lots(inv).groupBy("sheet").agg(F.count(F.lit(1)).alias("rejected")),
-        prods.groupBy("sheet").agg(
-            F.count(F.lit(1)).alias("accepted"),
-            F.count(F.when(F.col("tags") == "", F.lit(1))).alias("without_tags"),
-        ),
+        inv.groupBy("sheet").agg(F.count(one).alias("rows")),
+        products.rejected_lots(inv).groupBy("sheet").agg(F.count(one).alias("rejected")),
         plan.groupBy("sheet").agg(
-            F.count(F.when(F.col("action") == "create", F.lit(1))).alias("creates"),
-            F.count(F.when(F.col("action") == "update", F.lit(1))).alias("updates"),
+            F.count(one).alias("accepted"),
+            F.count(F.when(F.col("action") == "create", one)).alias("creates"),
+            F.count(F.when(F.col("action") == "update", one)).alias("updates"),
+            F.count(F.when(F.col("has_images").isNull(), one)).alias("without_images"),
+            F.count(F.when(F.col("tags") == "", one)).alias("without_tags"),
         ),
-        no_images.groupBy("sheet").agg(F.count(F.lit(1)).alias("without_images")),
     ]
     out = parts[0]
     for p in parts[1:]:
