@@ -9,9 +9,9 @@ from easel.functions.text import (
     transliterate,
     word_set,
 )
-from easel.functions.paths import first_folder, image_path, last_segment, strip_prefix
+from easel.functions.paths import first_folder, image_path, strip_prefix
 
 __all__ = [
     "LABELS", "body_html", "description_field", "slug", "title_case", "transliterate", "word_set",
-    "first_folder", "image_path", "last_segment", "strip_prefix",
+    "first_folder", "image_path", "strip_prefix",
 ]

@@ -12,11 +12,6 @@ def image_path(folder: Column | str, *parts: Column | str) -> Column:
     return F.concat_ws("/", *cols)
 
 
-def last_segment(path: Column) -> Column:
-    """The part after the last ``/``."""
-    return F.substring_index(path, "/", -1)
-
-
 def first_folder(path: Column) -> Column:
     """The path up to and including its last ``/`` ('' when it has none)."""
     return F.regexp_extract(path, r"^.+/", 0)

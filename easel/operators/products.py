@@ -149,11 +149,6 @@ def product_frame(
     return genre_tags(products, tag_rows).select(*PRODUCT_COLUMNS, *keep)
 
 
-def with_defaults(products: DataFrame) -> DataFrame:
-    """Add the constant store-import fields to a product frame."""
-    return products.withColumns({k: F.lit(v) for k, v in PRODUCT_DEFAULTS.items()})
-
-
 def sheet_catalog(inventory: DataFrame) -> DataFrame:
     """Sheets of the workbook with their row counts and titled-row counts."""
     return inventory.groupBy("sheet").agg(

@@ -160,7 +160,7 @@ def sheet_ingest(spark: SparkSession, tables: str, output: str | None = None) ->
     bound, quarantined = headers.bind_rows(_t(spark, tables, "sheet_cells"))
     out = output or run_folder(spark, "sheet_ingest")
     write_snapshot(quarantined, f"{out}/quarantine")
-    return write_partitioned(bound, f"{out}/rows", "sheet")
+    return write_partitioned(bound, f"{out}/rows", "sheet", "row_no")
 
 
 def ingest_csv_sheets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -172,7 +172,7 @@ def ingest_csv_sheets(spark: SparkSession, folder: str, output: str | None = Non
     bound, quarantined = headers.bind_rows(read_sheet_csv(spark, folder))
     out = output or run_folder(spark, "sheet_ingest")
     write_snapshot(quarantined, f"{out}/quarantine")
-    return write_partitioned(bound, f"{out}/rows", "sheet")
+    return write_partitioned(bound, f"{out}/rows", "sheet", "row_no")
 
 
 def intake_products(spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR, output: str | None = None) -> DataFrame:
@@ -183,10 +183,10 @@ def intake_products(spark: SparkSession, tables: str, vendor: str = DEFAULT_VEND
     out = output or run_folder(spark, "intake_products")
     bound, quarantined = headers.bind_rows(_t(spark, tables, "sheet_cells"))
     write_snapshot(quarantined, f"{out}/quarantine")
-    inventory = write_partitioned(bound, f"{out}/rows", "sheet")
+    inventory = write_partitioned(bound, f"{out}/rows", "sheet", "row_no")
     write_snapshot(products.rejected_lots(inventory), f"{out}/rejected")
     frame = products.product_frame(inventory, _t(spark, tables, "tag_rows"), vendor)
-    return write_partitioned(frame, f"{out}/products", "sheet")
+    return write_partitioned(frame, f"{out}/products", "sheet", "row_no")
 
 
 # ---- folder tree and images ----------------------------------------------------------------

@@ -14,12 +14,22 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
+def clustered(df: DataFrame, column: str, *within: str) -> DataFrame:
+    """Range-partition ``df`` by ``column`` and then ``within``, ready for a partitioned write.
+
+    Each task holds a contiguous key range, so it writes into few folders, and a value holding a
+    large share of the rows is split over several tasks by the ``within`` columns instead of
+    landing in one writer.
+    """
+    return df.repartitionByRange(column, *within)
+
+
+def write_partitioned(df: DataFrame, path: str, column: str, *within: str) -> DataFrame:
     """Write ``df`` partitioned by ``column`` (one folder per value) and read it back.
 
-    Rows are clustered by the partition column first, so each task writes few folders.
+    Rows are range-clustered by ``column`` and ``within`` first (see ``clustered``).
     """
-    df.repartition(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    clustered(df, column, *within).write.mode("overwrite").partitionBy(column).parquet(path)
     back = df.sparkSession.read.schema(df.schema).option("basePath", path).parquet(path)
     return back.select(*df.columns)
 
@@ -35,14 +45,14 @@ def write_index(listing: DataFrame, path: str, roots: DataFrame | None) -> DataF
     spark = listing.sparkSession
     rows = listing.select(*IMAGE_COLUMNS)
     if roots is None:
-        rows.repartition("rootfolder").write.mode("overwrite").partitionBy("rootfolder").parquet(path)
+        clustered(rows, "rootfolder", "fileid").write.mode("overwrite").partitionBy("rootfolder").parquet(path)
     else:
         emptied = roots.select(F.col("name").alias("rootfolder")).join(
             rows.select("rootfolder").distinct(), "rootfolder", "left_anti"
         )
         _drop_partitions(spark, path, "rootfolder", emptied)
         (
-            rows.repartition("rootfolder").write.mode("overwrite")
+            clustered(rows, "rootfolder", "fileid").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("rootfolder").parquet(path)
         )
     return (
@@ -78,8 +88,10 @@ def _escape_partition(value: str) -> str:
 
 
 def write_import_sheets(rows: DataFrame, path: str) -> None:
-    """Write import rows as CSV, one folder per sheet, each file starting with the header row.
+    """Write import rows as CSV, one folder per sheet: the header row, then the rows in order.
 
+    Rows are range-partitioned by sheet and row, so a large sheet is written by several tasks;
+    its import sheet is its part files concatenated in name order, the first holding the header.
     CSV options keep values exactly: no trimming, quotes escaped by doubling, '' written empty.
     """
     from easel.operators.export import import_header
@@ -92,7 +104,7 @@ def write_import_sheets(rows: DataFrame, path: str) -> None:
     )
     out = rows.select(header.columns).unionByName(header)
     (
-        out.repartition("sheet").sortWithinPartitions("sheet", "row_no", "image_order")
+        clustered(out, "sheet", "row_no", "image_order").sortWithinPartitions("sheet", "row_no", "image_order")
         .drop("row_no", "image_order")
         .write.mode("overwrite").partitionBy("sheet")
         .option("header", "false").option("escape", '"').option("quoteAll", "false")

@@ -1,5 +1,6 @@
 """Readers and writers: sheet CSV round trips, the partitioned index, staged photo files."""
 
+import csv
 import hashlib
 import os
 
@@ -79,11 +80,15 @@ def test_import_sheet_csv_round_trip(spark, sf001, scratch):
     from easel.plans import jobs
     out = os.path.join(scratch, "import")
     rows = jobs.import_sheet(spark, sf001, output=out)
-    stock = [d for d in os.listdir(out) if d.startswith("sheet=Stock")][0]
-    back = spark.read.option("multiLine", "true").option("escape", '"').csv(os.path.join(out, stock)).collect()
-    assert [c or "" for c in back[0]] == import_header()
-    expected = rows.where("sheet = 'Stock'").count()
-    assert len(back) == expected + 1
+    stock = os.path.join(out, [d for d in os.listdir(out) if d.startswith("sheet=Stock")][0])
+    back = []
+    for part in sorted(f for f in os.listdir(stock) if f.startswith("part-")):
+        with open(os.path.join(stock, part), newline="", encoding="utf-8") as fh:
+            back.extend(csv.reader(fh))
+    assert back[0] == import_header()
+    cells = [f"c{i:02d}" for i in range(1, 30)]
+    expected = [list(r) for r in rows.where("sheet = 'Stock'").orderBy("row_no", "image_order").select(cells).collect()]
+    assert back[1:] == expected
     handles = [r[0] for r in back[1:]]
     assert handles[0] != "" and "" not in handles
 
@@ -98,3 +103,38 @@ def test_csv_sheets_bind_by_header(spark, scratch):
         fh.write("Lot Number,Lot Title,Lot Description,Reserve ,Genres\n1,A,d,10,g\n")
     rows = jobs.ingest_csv_sheets(spark, folder, output=os.path.join(scratch, "out")).collect()
     assert [(r.sheet, r.row_no, r.lot_number, r.lot_description) for r in rows] == [("Good", 2, "1", "TITLE: a\nSIZE: b")]
+
+
+def test_snapshot_readers_return_keys_of_written_snapshots(spark, scratch):
+    from easel.sinks.writers import write_snapshot
+    from easel.sources.tables import SCHEMAS, read_collections, read_store_products
+    products = spark.createDataFrame(
+        [(7, "a-b", "A B", "", "Oil", "x", "V", "10", None), (3, "картина", "Картина", None, "", "", "V", "", None)],
+        SCHEMAS["store_products"],
+    )
+    listings = spark.createDataFrame([(1, "Oil"), (2, "Oil"), (5, "")], SCHEMAS["collection_listings"])
+    write_snapshot(products, os.path.join(scratch, "store"))
+    write_snapshot(listings, os.path.join(scratch, "collections"))
+    got = read_store_products(spark, os.path.join(scratch, "store"))
+    assert got.columns == ["id", "handle"]
+    assert sorted(tuple(r) for r in got.collect()) == [(3, "картина"), (7, "a-b")]
+    back = read_collections(spark, os.path.join(scratch, "collections"))
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "Oil"), (2, "Oil"), (5, "")]
+
+
+def test_csv_snapshot_export_keeps_values_exactly(spark, scratch):
+    from easel.sinks.writers import export_snapshot
+    values = ['say "hi"', "two\nlines", "  padded  ", "", "Лист 1", "a,b"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, value string")
+    out = os.path.join(scratch, "dump")
+    export_snapshot(df, out, fmt="csv")
+    rows = []
+    for part in sorted(f for f in os.listdir(out) if f.startswith("part-")):
+        with open(os.path.join(out, part), newline="", encoding="utf-8") as fh:
+            reader = csv.reader(fh)
+            assert next(reader) == ["n", "value"]
+            rows.extend(reader)
+    assert sorted((int(n), v) for n, v in rows) == list(enumerate(values))
+    export_snapshot(df, os.path.join(scratch, "dump_parquet"))
+    again = spark.read.parquet(os.path.join(scratch, "dump_parquet"))
+    assert sorted(tuple(r) for r in again.collect()) == list(enumerate(values))
