@@ -22,10 +22,11 @@ UPDATE_FIELDS = {"body_html": "body", "product_type": "type", "tags": "tags", "v
 def store_snapshot(store_products: DataFrame) -> DataFrame:
     """Store products with repeated export rows collapsed (one row per id and handle).
 
-    Rows are hash-partitioned by ``handle`` first: that satisfies the deduplication and the
-    joins by handle that follow, so the store is shuffled once.
+    Repeats collapse in a partial aggregation before the shuffle, and the shuffle is keyed by
+    ``(id, handle)``, so a handle repeated over a large share of the rows still spreads by id;
+    adaptive skew handling splits such a handle again in the joins by handle that follow.
     """
-    return store_products.repartition("handle").dropDuplicates(["id", "handle"])
+    return store_products.dropDuplicates(["id", "handle"])
 
 
 def store_handle_index(store_products: DataFrame) -> DataFrame:
