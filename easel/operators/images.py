@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from easel.functions.paths import first_folder, image_path, strip_prefix
 from easel.functions.text import transliterate
-from easel.operators.tree import distinct_nodes, image_listing
+from easel.operators.tree import image_listing
 from easel.session import cut_lineage
 from easel.sources.tables import IMAGE_COLUMNS
 
