@@ -87,12 +87,12 @@ def mixed_documents(docs: DataFrame, seed: int = 0, **mix) -> DataFrame:
     """The mix itself: ``docs`` with each row repeated as often as ``mix_plan`` takes it.
 
     All columns stay. A document of which only a part is taken in the last pass ends after so many
-    words, joined by single spaces. Documents without words are not in the mix. ``doc_id`` must
-    identify a row; one that is null is left out.
+    words, joined by single spaces. Documents without words or ``doc_id`` are not in the mix. Rows
+    that repeat a ``doc_id`` are each taken as often as one of them.
     """
     plan = mix_plan(docs, seed, **mix).where("taken > 0").select(
         F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
-    )
+    ).dropDuplicates(["_id"])
     whole = F.floor(F.col("_taken") / F.col("_size")).cast("int")
     part = (F.col("_taken") % F.col("_size")).cast("int")
     cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.greatest(part, F.lit(1))), " ")
