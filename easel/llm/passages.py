@@ -94,7 +94,7 @@ def passage_report(docs: DataFrame) -> DataFrame:
             )
 
     found = with_repeats(docs.select("doc_id", "text"), WORDS, _repeats)
-    return found.selectExpr("cast(doc_id as bigint)", "cast(text as string)", "_copy", "_spans").mapInArrow(
+    return found.mapInArrow(
         report, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
 

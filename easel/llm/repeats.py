@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from easel.session import cut_lineage
 
 #: Rows of a bucket are handled in blocks of whole anchors with at least so many bytes.
 BLOCK_BYTES = 1 << 20
+#: Stretches that a task remembers in order to send the text of equal ones once.
+STRETCHES_SEEN = 200_000
 
 
 class Unit(NamedTuple):
@@ -78,12 +81,16 @@ def _anchor_rows(texts: DataFrame, unit: Unit) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, unit: Unit) -> DataFrame:
-    """Per run of windows with one rarest anchor: its text, the first window's place, and their number."""
+    """Per run of windows with one rarest anchor: its text, the first window's place, and their number.
+
+    A stretch that a smaller document in the same task has too goes without its text.
+    """
     inside = unit.window - unit.anchor
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: dict[tuple[int, bytes], int] = {}
         for batch in batches:
-            ids, marks = batch.column(0).to_pylist(), batch.column(2)
+            ids, marks = batch.column(0).to_pylist(), batch.column(batch.num_columns - 1)
             out: list[list] = [[], [], [], [], []]
             for texts in text_slices(batch.column(1)):
                 items, offsets, words = _items(texts, unit)
@@ -115,7 +122,12 @@ def _stretches(texts: DataFrame, unit: Unit) -> DataFrame:
                             content = b" ".join([texts.data[s:e].tobytes() for s, e in span])
                         else:
                             content = texts.data[first : last + 1].tobytes()
-                        for column, value in zip(out, (int(own[owner[a]].view(np.int64)), ids[texts.first + row], a, b - a, content), strict=True):
+                        anchor, doc = int(own[owner[a]].view(np.int64)), ids[texts.first + row]
+                        if len(seen) > STRETCHES_SEEN:
+                            seen.clear()
+                        if seen.setdefault((anchor, content), doc) < doc:
+                            content = b""
+                        for column, value in zip(out, (anchor, doc, a, b - a, content), strict=True):
                             column.append(value)
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -138,29 +150,32 @@ Judge = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 def repeated_spans(texts: DataFrame, unit: Unit, judge: Judge) -> DataFrame:
     """Windows that ``judge`` marks as repeats: ``doc_id, spans``, an array of first and last window.
 
-    ``texts`` has ``doc_id, text`` without nulls and no two equal texts. ``judge`` gets stretches with
-    all others of their anchors (``doc_id, start, windows, content``) and returns, for all their
-    windows in order, the row and whether the window goes.
+    ``texts`` begins with ``doc_id, text``, neither null, and has no two equal texts. ``judge`` gets
+    stretches with all others of their anchors (``anchor, doc_id, start, windows, content``) and
+    returns, for all their windows in order, the row and whether the window goes.
     """
     counted = (
         _anchor_rows(texts, unit).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
         .where("n > 1").groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("marks"))
     )
-    stretches = _stretches(texts.join(counted, "doc_id").select("doc_id", "text", "marks"), unit)
-
-    def sort_out(table: pa.Table) -> pa.RecordBatch:
-        batch = table.combine_chunks().to_batches()[0]
-        rows, goes = judge(batch)
-        counts = batch.column(3).to_numpy()
-        window = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows] + batch.column(2).to_numpy()[rows]
-        at = np.flatnonzero(goes)
-        new = np.ones(len(at), dtype=bool)
-        new[1:] = (np.diff(at) > 1) | (np.diff(rows[at]) > 0)
-        last = np.roll(new, -1)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(batch.column(1).to_numpy()[rows[at[new]]]), pa.array(window[at[new]]), pa.array(window[at[last]])],
-            names=["doc_id", "first", "last"],
-        )
+    stretches = _stretches(texts.join(counted, "doc_id").select(*texts.columns, "marks"), unit)
+
+    def sort_out(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        whole = pc.equal(pc.binary_length(table.column("content")), 0)
+        known = table.filter(whole)
+        first, count = known.column("start"), known.column("windows")
+        names = ["doc_id", "first", "last"]
+        yield from pa.table([known.column("doc_id"), first, pc.subtract(pc.add(first, count), 1)], names=names).to_batches()
+        for batch in table.filter(pc.invert(whole)).combine_chunks().to_batches():
+            rows, goes = judge(batch)
+            counts = batch.column(3).to_numpy()
+            window = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows] + batch.column(2).to_numpy()[rows]
+            at = np.flatnonzero(goes)
+            new = np.ones(len(at), dtype=bool)
+            new[1:] = (np.diff(at) > 1) | (np.diff(rows[at]) > 0)
+            last = np.roll(new, -1)
+            spans = batch.column(1).to_numpy()[rows[at[new]]], window[at[new]], window[at[last]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in spans], names=names)
 
     def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -175,12 +190,12 @@ def repeated_spans(texts: DataFrame, unit: Unit, judge: Judge) -> DataFrame:
             if size >= BLOCK_BYTES and len(changes):
                 cut = int(changes[-1])
                 if done := [b for b in (*held, batch.slice(0, cut)) if b.num_rows]:
-                    yield sort_out(pa.Table.from_batches(done))
+                    yield from sort_out(pa.Table.from_batches(done))
                 held, size = [], 0
                 batch = batch.slice(cut)
             held.append(batch)
         if held:
-            yield sort_out(pa.Table.from_batches(held))
+            yield from sort_out(pa.Table.from_batches(held))
 
     return (
         stretches.repartition("anchor").sortWithinPartitions("anchor")
@@ -190,13 +205,22 @@ def repeated_spans(texts: DataFrame, unit: Unit, judge: Judge) -> DataFrame:
 
 
 def with_repeats(docs: DataFrame, unit: Unit, judge: Judge) -> DataFrame:
-    """``docs`` with ``_copy`` (true where a row with a smaller id has the same whole text) and ``_spans``."""
-    keyed = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long"), F.col("text").cast("string")
-    )
-    copies = cut_lineage(first_copies(keyed)).withColumn("_copy", F.lit(True))
-    spans = repeated_spans(keyed.join(copies, "doc_id", "left_anti"), unit, judge).withColumnRenamed("spans", "_spans")
-    return docs.join(copies, "doc_id", "left").join(spans, "doc_id", "left")
+    """``docs``, ``doc_id`` and ``text`` first, with ``_copy`` and ``_spans``.
+
+    ``_copy`` is true where a row with a smaller id has the same whole text, else null; ``_spans`` are
+    the other rows' repeated windows. All steps use the same columns and rows of ``docs``, so that
+    one shuffle of the texts serves them all.
+    """
+    kinds = dict(docs.dtypes)
+    # A cast that changes nothing would still keep Spark from seeing that the shuffles are the same.
+    first = [c if kinds[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in (("doc_id", "bigint"), ("text", "string"))]
+    docs = docs.select(*first, *[c for c in docs.columns if c not in ("doc_id", "text")])
+    usable = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
+    texts = docs.where(usable)
+    copies = cut_lineage(first_copies(texts)).withColumn("_copy", F.lit(True))
+    spans = repeated_spans(texts.join(copies.select("doc_id"), "doc_id", "left_anti"), unit, judge)
+    found = texts.join(copies, "doc_id", "left").join(spans.withColumnRenamed("spans", "_spans"), "doc_id", "left")
+    return found.unionByName(docs.where(~usable), allowMissingColumns=True)
 
 
 def removed_items(spans, length: int, window: int) -> np.ndarray:
