@@ -28,10 +28,10 @@ BYTES = Unit(words=False, window=REPEAT_BYTES, anchor=54, part=8)
 
 def ranks(*keys: np.ndarray) -> np.ndarray:
     """Dense ranks of rows, sorted by the first key and then the next ones."""
-    rank = np.zeros(len(keys[0]), dtype=np.uint64)
+    rank = None
     for key in keys:
         own = np.unique(key, return_inverse=True)[1].astype(np.uint64)
-        rank = np.unique((rank << np.uint64(32)) | own, return_inverse=True)[1].astype(np.uint64)
+        rank = own if rank is None else np.unique((rank << np.uint64(32)) | own, return_inverse=True)[1].astype(np.uint64)
     return rank
 
 
@@ -54,40 +54,45 @@ def cover_ranks(text: np.ndarray, heads: np.ndarray, length: int) -> np.ndarray:
 
 def earliest_equal(text: np.ndarray, starts: np.ndarray, order: np.ndarray, size: int = REPEAT_BYTES) -> np.ndarray:
     """For each start, the least ``order`` among starts of the same ``size`` bytes."""
-    padded = np.concatenate([text, np.zeros(size + PERIOD, dtype=np.uint8)]).astype(np.uint64)
+    padded = np.concatenate([text, np.zeros(size + PERIOD, dtype=np.uint8)])
     heads = np.zeros(len(padded) - PERIOD, dtype=np.uint64)
     for k in range(PERIOD):
         heads = (heads << np.uint64(8)) | padded[k : len(heads) + k]
-    # The cover's string starts up to PERIOD - 1 bytes late; the last bytes are compared as such.
+    # The cover's string starts up to PERIOD - 1 bytes late; the bytes around it are compared as such.
     length = (size - PERIOD + 1) // PERIOD * PERIOD
     cover = cover_ranks(text, heads, length)
-    tails = [heads[starts + at] for at in range(size - PERIOD, length - PERIOD, -PERIOD)]
-    edges = ranks(heads[starts], *tails)
+    around = [*range(PERIOD), *range(length, size)]
+    words = []
+    for k in range(0, len(around), 8):
+        word = np.zeros(len(starts), dtype=np.uint64)
+        for at in around[k : k + 8]:
+            word = (word << np.uint64(8)) | padded[starts + at]
+        words.append(word)
+    edges = ranks(*words) << np.uint64(32)
     least = order.copy()
     for distance in range(PERIOD):
         have = np.flatnonzero(np.isin((starts + distance) % PERIOD, COVER))
-        key = (edges[have] << np.uint64(32)) | cover[starts[have] + distance]
-        by_suffix = np.lexsort((order[have], key))
+        if not len(have):
+            continue
+        key = edges[have] | cover[starts[have] + distance]
+        by_suffix = np.argsort(key)
         new = np.ones(len(have), dtype=bool)
         new[1:] = np.diff(key[by_suffix]) != 0
-        first = order[have[by_suffix[new]]]
         at = have[by_suffix]
+        first = np.minimum.reduceat(order[at], np.flatnonzero(new))
         least[at] = np.minimum(least[at], first[np.cumsum(new) - 1])
     return least
 
 
 def _repeats(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    content = batch.column(4)
-    text = np.frombuffer(b"".join(content.to_pylist()), dtype=np.uint8)
+    text = np.frombuffer(b"".join(batch.column(4).to_pylist()), dtype=np.uint8)
     docs, first, counts = (batch.column(k).to_numpy() for k in (1, 2, 3))
     rows = np.repeat(np.arange(len(counts)), counts)
     within = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
     sizes = counts + REPEAT_BYTES - 1
     starts = (np.cumsum(sizes) - sizes)[rows] + within
-    by_place = np.lexsort((first[rows] + within, docs[rows]))
-    place = np.cumsum(np.concatenate([[0], (np.diff(docs[rows][by_place]) != 0) | (np.diff((first[rows] + within)[by_place]) != 0)]))
-    order = np.empty(len(rows), dtype=np.int64)
-    order[by_place] = place
+    # Documents are numbered by id; no text reaches 2 ** 32 bytes.
+    order = (np.unique(docs, return_inverse=True)[1] << 32)[rows] + first[rows] + within
     return rows, earliest_equal(text, starts, order) < order
 
 
@@ -125,7 +130,7 @@ def repeat_report(docs: DataFrame) -> DataFrame:
             )
 
     found = with_repeats(docs.select("doc_id", "text"), BYTES, _repeats)
-    return found.selectExpr("cast(doc_id as bigint)", "cast(text as string)", "_copy", "_spans").mapInArrow(
+    return found.mapInArrow(
         report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
