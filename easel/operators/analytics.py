@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from easel.functions.text import word_set
-from easel.session import cut_lineage
+from easel.operators.components import connected_components
 
 # Relative standard deviation asked of the HyperLogLog++ sketches (estimates land well
 # within 5% of the exact count).
@@ -18,27 +18,14 @@ PERCENTILE_ACCURACY = 10_000
 def min_label_components(edges: DataFrame, node: str, item: str) -> DataFrame:
     """Connected components of a bipartite graph given as ``(node, item)`` edges.
 
-    Every node starts labelled by itself; each round gives every item the smallest label of its
-    nodes and every node the smallest label of its items, until no label changes. Items are
-    only a means of linking, so a group of ``k`` nodes sharing an item costs ``k`` edges, never
-    ``k * k`` pairs, and the per-item minimum is a partial aggregation that tolerates one item
-    shared by a third of all nodes. Returns ``node, label``; ``node`` must be orderable.
+    Items are only a means of linking: each node is linked with the smallest node of every item it
+    has, so a group of ``k`` nodes sharing an item costs ``k`` edges, never ``k * k`` pairs, and the
+    per-item minimum is a partial aggregation that tolerates one item shared by a third of all
+    nodes. Returns ``node, label``, the smallest node of the component; ``node`` must be orderable.
     """
-    edges = cut_lineage(edges.select(node, item).distinct())
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    while True:
-        item_min = edges.join(labels, node).groupBy(item).agg(F.min("label").alias("item_label"))
-        offered = edges.join(item_min, item).groupBy(node).agg(F.min("item_label").alias("offer"))
-        nxt = cut_lineage(
-            labels.join(offered, node, "left").select(
-                node, F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce("offer", "label") < F.col("label")).alias("_moved"),
-            )
-        )
-        moved = not nxt.where("_moved").isEmpty()
-        labels = nxt.drop("_moved")
-        if not moved:
-            return labels
+    first = edges.groupBy(item).agg(F.min(node).alias("b"))
+    links = edges.join(first, item).select(F.col(node).alias("a"), "b")
+    return connected_components(links).select(F.col("node").alias(node), F.col("component").alias("label"))
 
 
 def double_listed_paintings(matches: DataFrame, hashes: DataFrame) -> DataFrame:
@@ -145,7 +132,7 @@ def similar_lot_titles(products: DataFrame, threshold_tenths: int = 7) -> DataFr
 
 def _doc_words(products: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", F.col("title"), F.col("body"))
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
 def genre_suggestion(products: DataFrame, dictionary_genres: DataFrame, smoothing: float = 1.0) -> DataFrame:

@@ -51,14 +51,6 @@ def export_preview(products: DataFrame, n: int) -> DataFrame:
     )
 
 
-def ordinal_folders(listing: DataFrame, products: DataFrame) -> DataFrame:
-    """Relabel image folders named by lot number with the lot's ordinal, for ordinal matching."""
-    keys = products.where(F.col("ordinal") != "").select(
-        F.col("sheet").alias("rootfolder"), F.col("number").alias("foldername"), F.col("ordinal").alias("_ord")
-    )
-    return listing.join(keys, ["rootfolder", "foldername"]).withColumn("foldername", F.col("_ord")).drop("_ord")
-
-
 def image_rows(products: DataFrame, listing: DataFrame, key: str = "number", repeat_handle: bool = True) -> DataFrame:
     """Products with their images, one row per image (at least one per product).
 

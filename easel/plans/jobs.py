@@ -135,8 +135,6 @@ def import_sheet(spark: SparkSession, tables: str, match_by: str = "number", out
     file set per sheet when ``output`` is given."""
     prods = _products(spark, tables)
     listing = _listing(spark, tables)
-    if match_by == "ordinal":
-        listing = export.ordinal_folders(listing, prods)
     rows = export.import_layout(export.image_rows(prods, listing, key=match_by))
     if output:
         from easel.sinks.writers import write_import_sheets
@@ -191,9 +189,9 @@ def intake_products(spark: SparkSession, tables: str, vendor: str = DEFAULT_VEND
 
 # ---- folder tree and images ----------------------------------------------------------------
 
-def image_listing(spark: SparkSession, tables: str) -> DataFrame:
-    """Flat listing of every root directly under the top folder."""
-    return _listing(spark, tables)
+def image_listing(spark: SparkSession, tables: str, roots: Sequence[str] | None = None) -> DataFrame:
+    """Flat listing of the named ``roots`` (default: every root directly under the top folder)."""
+    return _listing(spark, tables) if roots is None else tree.image_listing(_t(spark, tables, "folder_nodes"), roots)
 
 
 def resolve_root(spark: SparkSession, tables: str, names: Sequence[str] | None = None) -> DataFrame:

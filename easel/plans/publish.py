@@ -51,7 +51,10 @@ def stage_images(listing: DataFrame, contents: DataFrame, base: str, target: str
     """
     spark = listing.sparkSession
     paths = images.staged_paths(listing, target)
-    rows = paths.join(contents.select("fileid", "content"), "fileid", "left").select("path", "fileid", "content")
+    # An inner join lets Spark send a short listing to the bytes instead of the bytes to it.
+    rows = paths.join(contents.select("fileid", "content"), "fileid").select("path", "fileid", "content")
+    absent = paths.join(contents.select("fileid"), "fileid", "left_anti").select("path", "fileid")
+    rows = rows.unionByName(absent, allowMissingColumns=True)
     staged = rows.mapInPandas(
         stage_batches(base), "path string, fileid string, length long, sha256 string"
     )
@@ -59,11 +62,12 @@ def stage_images(listing: DataFrame, contents: DataFrame, base: str, target: str
 
 
 def image_stage(
-    spark: SparkSession, tables: str, target: str = "stage", base: str | None = None
+    spark: SparkSession, tables: str, target: str = "stage", base: str | None = None, roots: list[str] | None = None
 ) -> DataFrame:
-    """Stage every listed photo (roots directly under the top folder) below ``base``."""
+    """Stage every listed photo of the named ``roots`` (default: all under the top folder) below ``base``."""
     base = base or run_folder(spark, "image_stage")
-    listing = tree.image_listing(read_table(spark, tables, "folder_nodes"))
+    wanted = spark.createDataFrame([(r,) for r in roots], "name string") if roots is not None else None
+    listing = tree.image_listing(read_table(spark, tables, "folder_nodes"), wanted)
     contents = read_table(spark, tables, "file_contents")
     return stage_images(listing, contents, base, target, f"{base}/_report")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
+import re
 import sys
 import uuid
 
@@ -25,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _filesystem(path: str):
     from pyarrow import fs
 
+    # Hadoop's names of the same addresses.
+    path = re.sub("^file:/+", "/", re.sub("^s3[an]://", "s3://", path))
     if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path
@@ -32,10 +35,12 @@ def _filesystem(path: str):
 
 def put_bytes(base: str, relative: str, data: bytes) -> None:
     """Write ``data`` at ``base/relative``, creating folders and replacing any existing file."""
+    if {"", ".", ".."} & set(relative.split("/")):
+        raise ValueError(f"{relative!r} does not name a file below the folder")
     filesystem, root = _filesystem(base)
     target = posixpath.join(root, relative)
     filesystem.create_dir(posixpath.dirname(target), recursive=True)
-    tmp = f"{target}.part-{uuid.uuid4().hex}"
+    tmp = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
     with filesystem.open_output_stream(tmp) as out:
         out.write(data)
     filesystem.move(tmp, target)
@@ -45,7 +50,8 @@ def stage_batches(base: str):
     """``mapInPandas`` function: write each row's ``content`` at ``base/path``.
 
     Input columns ``path, fileid, content``; output ``path, fileid, length, sha256``, with
-    nulls (and nothing written) for files without bytes.
+    nulls (and nothing written) for files without bytes. A file that can't be written has its
+    length but no digest, and the others go on.
     """
     def run(batches):
         for pdf in batches:
@@ -56,9 +62,12 @@ def stage_batches(base: str):
                     digests.append(None)
                     continue
                 data = bytes(content)
-                put_bytes(base, rel, data)
                 lengths.append(len(data))
-                digests.append(hashlib.sha256(data).hexdigest())
+                try:
+                    put_bytes(base, rel, data)
+                    digests.append(hashlib.sha256(data).hexdigest())
+                except (OSError, ValueError):
+                    digests.append(None)
             yield pd.DataFrame({
                 "path": pdf["path"], "fileid": pdf["fileid"],
                 "length": pd.array(lengths, dtype="Int64"), "sha256": pd.array(digests, dtype="string"),

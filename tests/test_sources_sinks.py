@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from easel.sinks.files import stage_batches
 from easel.plans import publish
 from easel.sinks.writers import write_index
 from easel.sources.sheets import read_sheet_csv, read_tag_csv
@@ -138,3 +139,13 @@ def test_csv_snapshot_export_keeps_values_exactly(spark, scratch):
     export_snapshot(df, os.path.join(scratch, "dump_parquet"))
     again = spark.read.parquet(os.path.join(scratch, "dump_parquet"))
     assert sorted(tuple(r) for r in again.collect()) == list(enumerate(values))
+
+
+def test_files_that_cannot_be_written_are_reported(spark, scratch):
+    # File names made up for the test.
+    rows = [("a/" + "я" * 120 + ".jpg", "1", b"x"), ("a/../../out.jpg", "2", b"y"), ("a/" + "z" * 300, "3", b"z"), ("a/b", "4", None)]
+    df = spark.createDataFrame(rows, "path string, fileid string, content binary")
+    report = df.mapInPandas(stage_batches(f"file:{scratch}"), "path string, fileid string, length long, sha256 string")
+    assert {r.fileid: (r.length, r.sha256 is not None) for r in report.collect()} == {
+        "1": (1, True), "2": (1, False), "3": (1, False), "4": (None, False),
+    }
