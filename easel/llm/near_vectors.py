@@ -2,8 +2,9 @@
 
 Two unit vectors of cosine c are sqrt(2 - 2c) apart. After a fixed rotation the vectors are split
 into blocks; the squared distance is the sum over blocks, so in at least one block it is within an
-equal share of the budget. Each block is a range join on a grid of its first coordinates, and the
-union of the candidates is verified on the whole vectors.
+equal share of the budget. Each block is a range join on a grid of its first coordinates, and all
+candidates are verified on the whole vectors. A pair counts in the block where it is closest, so that
+links are added up without a row for each.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from easel.session import cut_lineage
 
 BLOCK_DIMENSIONS = 8
 #: Coordinates of a block that make up its grid cell; a probe looks into two cells along each.
-GRID_DIMENSIONS = 4
+GRID_DIMENSIONS = 2
+#: Probes that are compared with all vectors of a cell at once.
+PROBES_AT_ONCE = 256
 
 
 def rotation(dimensions: int) -> np.ndarray:
@@ -31,52 +34,89 @@ def rotation(dimensions: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def _cells(vectors: DataFrame, threshold: float, probe: bool) -> DataFrame:
-    """Rows ``cell, id, x``: every block of every vector in its own cell, or in all within reach."""
+def _cells(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Every block of every vector at home in its own grid cell, and as a probe in all within reach."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                ids, labels = part.column(0).to_numpy(), part.column(1).to_numpy().astype(np.int64)
-                lists = part.column(2)
-                lengths = np.asarray(lists.value_lengths())
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
+                lengths = np.asarray(part.column(3).value_lengths())
                 for d in np.unique(lengths).tolist():
-                    rows = np.flatnonzero(lengths == d)
-                    x = np.stack([lists[k].values.to_numpy() for k in rows.tolist()]).astype(np.float64)
-                    x = x / np.abs(x).max(axis=1, keepdims=True)
-                    x = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ rotation(d)
-                    blocks = max(1, d // BLOCK_DIMENSIONS)
-                    reach = np.sqrt((2 - 2 * threshold) / blocks) * (1 + 1e-6) + 1e-9
-                    for b, dims in enumerate(np.array_split(np.arange(d), blocks)):
+                    rows = part.filter(pa.array(lengths == d))
+                    x = unit_vectors(rows.column(3)) @ rotation(d)
+                    labels = rows.column(1).to_numpy().astype(np.int64)
+                    blocks = block_dimensions(d)
+                    reach = np.sqrt((2 - 2 * threshold) / len(blocks)) * (1 + 1e-6) + 1e-9
+                    for b, dims in enumerate(blocks):
                         grid = x[:, dims[:GRID_DIMENSIONS]]
-                        base = np.floor(((grid - reach) if probe else grid) / (2 * reach)).astype(np.int64)
-                        own = mix((labels[rows] * 65_537 + d).astype(np.uint64) * np.uint64(1_000_003) + np.uint64(b))
-                        xs = pa.array(list(x[:, dims]), pa.list_(pa.float64()))
-                        for step in product((0, 1), repeat=grid.shape[1]) if probe else [(0,) * grid.shape[1]]:
+                        own = mix((labels * 65_537 + d).astype(np.uint64) * np.uint64(1_000_003) + np.uint64(b))
+                        low = np.floor((grid - reach) / (2 * reach))
+                        steps = [(np.floor(grid / (2 * reach)), False)]
+                        steps += [(low + np.array(s), True) for s in product((0, 1), repeat=grid.shape[1])]
+                        for place, probe in steps:
                             cell = own
-                            for k, s in enumerate(step):
-                                cell = mix(cell * np.uint64(31) + (base[:, k] + s).astype(np.uint64))
+                            for k in range(grid.shape[1]):
+                                cell = mix(cell * np.uint64(31) + place[:, k].astype(np.int64).astype(np.uint64))
+                            n = len(rows)
                             yield pa.RecordBatch.from_arrays(
-                                [pa.array(cell.view(np.int64)), pa.array(ids[rows]), xs, pa.array(np.full(len(rows), reach**2))],
-                                names=["cell", "id", "x", "budget"],
+                                [pa.array(cell.view(np.int64)), pa.array(np.full(n, b, dtype=np.int32)), pa.array(np.full(n, probe)),
+                                 rows.column(0), rows.column(2), rows.column(3)],
+                                names=["cell", "block", "probe", "id", "copies", "embedding"],
                             )
 
-    return vectors.select("vec_id", "label", "embedding").mapInArrow(place, "cell long, id long, x array<double>, budget double")
-
-
-def candidate_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` that are within their share of the distance budget in some block."""
-    homes = _cells(vectors, threshold, probe=False).select("cell", F.col("id").alias("b"), F.col("x").alias("_b"))
-    probes = _cells(vectors, threshold, probe=True).select("cell", F.col("id").alias("a"), F.col("x").alias("_a"), "budget")
+    kind = dict(vectors.dtypes)["embedding"]
+    return vectors.select("vec_id", "label", "copies", "embedding").mapInArrow(
+        place, f"cell long, block int, probe boolean, id long, copies long, embedding {kind}"
+    )
 
-    def apart(k):
-        gap = F.coalesce(F.get("_a", F.lit(k)) - F.get("_b", F.lit(k)), F.lit(0.0))
-        return gap * gap
 
-    # Blocks have fewer than twice BLOCK_DIMENSIONS coordinates; missing ones add nothing.
-    distance = sum((apart(k) for k in range(1, 2 * BLOCK_DIMENSIONS)), apart(0))
-    return probes.join(homes, "cell").where((F.col("a") < F.col("b")) & (distance <= F.col("budget"))).select("a", "b").distinct()
+def unit_vectors(lists: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows of length one, in double precision."""
+    x = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def block_dimensions(dimensions: int) -> list[np.ndarray]:
+    """The coordinates of each block."""
+    return np.array_split(np.arange(dimensions), max(1, dimensions // BLOCK_DIMENSIONS))
+
+
+def cell_links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links by grid cell: ``id, others`` linked there, and ``least``, the least id they connect it with."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        probe = table.column("probe").to_numpy()
+        ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
+        x = unit_vectors(table.column("embedding").combine_chunks())
+        blocks, own = block_dimensions(x.shape[1]), table.column("block")[0].as_py()
+        turned, homes, probes = x @ rotation(x.shape[1]), np.flatnonzero(~probe), np.flatnonzero(probe)
+        found = [(homes[:0], homes[:0])]
+        for at in range(0, len(probes), PROBES_AT_ONCE):
+            some = probes[at : at + PROBES_AT_ONCE]
+            a, b = np.nonzero(x[some] @ x[homes].T >= threshold - 1e-9)
+            a, b = some[a], homes[b]
+            close = (ids[a] != ids[b]) & (np.einsum("nd,nd->n", x[a], x[b]) >= threshold)
+            a, b = a[close], b[close]
+            apart = np.stack([((turned[a][:, dims] - turned[b][:, dims]) ** 2).sum(axis=1) for dims in blocks])
+            here = apart.argmin(axis=0) == own
+            found.append((a[here], b[here]))
+        a, b = (np.concatenate(f) for f in zip(*found, strict=True))
+        names, of = np.unique(ids, return_inverse=True)
+        a_id, b_id = of[a], of[b]
+        others = np.bincount(a_id, copies[b], len(names)).astype(np.int64)
+        least, before = np.arange(len(names)), None
+        while before is None or (least != before).any():
+            before = least.copy()
+            np.minimum.at(least, a_id, before[b_id])
+            np.minimum.at(least, b_id, before[a_id])
+            least = least[least]
+        linked = np.flatnonzero((others > 0) | (least < np.arange(len(names))))
+        return pa.table([pa.array(names[linked]), pa.array(others[linked]), pa.array(names[least[linked]])], names=["id", "others", "least"])
+
+    return _cells(vectors, threshold).groupBy("cell").applyInArrow(compare, "id long, others long, least long")
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -89,7 +129,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     as vectors of their own. Other columns are ignored.
     """
     rows = vectors.select(
-        F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").cast("array<double>").alias("embedding")
+        F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding"
     )
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = (
@@ -101,31 +141,11 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         rows.where("_key is not null").groupBy("label", "_key")
         .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding"))
     )
-    pairs = candidate_pairs(distinct, threshold)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            for k, (u, v) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-                u, v = u.values.to_numpy(), v.values.to_numpy()
-                u, v = u / np.abs(u).max(), v / np.abs(v).max()
-                keep[k] = u @ v / np.sqrt((u @ u) * (v @ v)) >= threshold
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
-
-    full = distinct.select("vec_id", "embedding")
-    links = cut_lineage(
-        pairs.join(full.select(F.col("vec_id").alias("a"), F.col("embedding").alias("_a")), "a")
-        .join(full.select(F.col("vec_id").alias("b"), F.col("embedding").alias("_b")), "b")
-        .select("a", "b", "_a", "_b").mapInArrow(verify, "a long, b long")
-    )
-    copies = distinct.select(F.col("vec_id").alias("b"), "copies")
-    others = (
-        links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).join(copies, "b")
-        .groupBy("a").agg(F.sum("copies").alias("_others"))
-    )
-    groups = connected_components(links)
+    links = cut_lineage(cell_links(distinct, threshold))
+    others = links.groupBy("id").agg(F.sum("others").alias("_others"))
+    groups = connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
     classes = (
-        distinct.join(others, distinct["vec_id"] == others["a"], "left").join(groups, distinct["vec_id"] == groups["node"], "left")
+        distinct.join(others, distinct["vec_id"] == others["id"], "left").join(groups, distinct["vec_id"] == groups["node"], "left")
         .select("label", "_key", (F.coalesce("_others", F.lit(0)) + F.col("copies") - 1).alias("_links"), F.coalesce("component", "vec_id").alias("_group"))
     )
     return (
