@@ -19,11 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from easel.llm.textarrays import byte_values, rolling_hashes, text_slices, words_of
+from easel.llm.textarrays import byte_values, mix, rolling_hashes, text_slices, words_of
 from easel.session import cut_lineage
 
 #: Rows of a bucket are handled in blocks of whole anchors with at least so many bytes.
 BLOCK_BYTES = 1 << 20
+#: Anchors count as equally common from so many places on. Who sees that many at once knows the count
+#: and sends one sum instead of every place to the anchor's task.
+COMMON = 128
 #: Stretches that a task remembers in order to send the text of equal ones once.
 STRETCHES_SEEN = 200_000
 
@@ -64,7 +67,9 @@ def _anchors(items: np.ndarray, offsets: np.ndarray, unit: Unit) -> tuple[np.nda
     return at, rolling_hashes(items, unit.anchor)[at]
 
 
-def _anchor_rows(texts: DataFrame, unit: Unit) -> DataFrame:
+def _anchor_counts(texts: DataFrame, unit: Unit) -> DataFrame:
+    """The anchors that stand in several places: ``doc_id, at, n``, with ``n`` up to ``COMMON``."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -72,12 +77,28 @@ def _anchor_rows(texts: DataFrame, unit: Unit) -> DataFrame:
                 items, offsets, _ = _items(part, unit)
                 at, hashes = _anchors(items, offsets, unit)
                 rows = np.searchsorted(offsets, at, side="right") - 1
+                anchors, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+                common = counts[which] >= COMMON
+                sums = np.flatnonzero(counts >= COMMON)
+                # Places whose count is known need no company, so their own place spreads them.
+                keys = np.where(common, mix(hashes + at.astype(np.uint64)), hashes)
+                docs = pa.array(ids[part.first + rows])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(ids[part.first + rows]), pa.array((at - offsets[rows]).astype(np.int32))],
-                    names=["anchor", "doc_id", "at"],
+                    [
+                        pa.array(np.concatenate([keys, anchors[sums]]).view(np.int64)),
+                        pa.concat_arrays([docs, pa.nulls(len(sums), docs.type)]),
+                        pa.array(np.concatenate([at - offsets[rows], np.zeros(len(sums), dtype=np.int64)]).astype(np.int32)),
+                        pa.array(np.concatenate([np.where(common, COMMON, 1), counts[sums]]).astype(np.int32)),
+                    ],
+                    names=["anchor", "doc_id", "at", "places"],
                 )
 
-    return texts.mapInArrow(find, "anchor long, doc_id long, at int")
+    total = F.sum("places").over(Window.partitionBy("anchor"))
+    return (
+        texts.mapInArrow(find, "anchor long, doc_id long, at int, places int")
+        .withColumn("n", F.least(total, F.lit(COMMON)))
+        .where("n > 1 and doc_id is not null").select("doc_id", "at", "n")
+    )
 
 
 def _stretches(texts: DataFrame, unit: Unit) -> DataFrame:
@@ -154,10 +175,7 @@ def repeated_spans(texts: DataFrame, unit: Unit, judge: Judge) -> DataFrame:
     stretches with all others of their anchors (``anchor, doc_id, start, windows, content``) and
     returns, for all their windows in order, the row and whether the window goes.
     """
-    counted = (
-        _anchor_rows(texts, unit).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-        .where("n > 1").groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("marks"))
-    )
+    counted = _anchor_counts(texts, unit).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("marks"))
     stretches = _stretches(texts.join(counted, "doc_id").select(*texts.columns, "marks"), unit)
 
     def sort_out(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -197,8 +215,10 @@ def repeated_spans(texts: DataFrame, unit: Unit, judge: Judge) -> DataFrame:
         if held:
             yield from sort_out(pa.Table.from_batches(held))
 
+    # Stretches without their text are known repeats; they need not meet others, so documents spread them.
+    spread = F.when(F.octet_length("content") == 0, F.col("doc_id"))
     return (
-        stretches.repartition("anchor").sortWithinPartitions("anchor")
+        stretches.repartition("anchor", spread).sortWithinPartitions("anchor")
         .mapInArrow(by_bucket, "doc_id long, first long, last long")
         .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from easel.llm import repeats
 from easel.llm.passages import passage_report
 from easel.llm.suffixes import earliest_equal, repeat_report, without_repeats
 
@@ -63,6 +64,13 @@ def test_words(spark, rows):
     assert {r[0]: tuple(r)[1:] for r in passage_report(docs).collect()} == expected
 
 
+def test_counts_known_at_sight_change_nothing(spark, rows, monkeypatch):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(map(tuple, repeat_report(docs).collect())), sorted(map(tuple, passage_report(docs).collect()))
+    monkeypatch.setattr(repeats, "COMMON", 3)
+    assert (sorted(map(tuple, repeat_report(docs).collect())), sorted(map(tuple, passage_report(docs).collect()))) == expected
+
+
 def test_no_rows_and_no_ids(spark):
     schema = "doc_id long, text string"
     assert repeat_report(spark.createDataFrame([], schema)).count() == 0
