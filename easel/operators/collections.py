@@ -25,8 +25,3 @@ def missing_collections(products: DataFrame, listings: DataFrame) -> DataFrame:
 def collection_scope(listings: DataFrame, custom: DataFrame) -> DataFrame:
     """Each listed collection with the published scope of its detail record, if any."""
     return listings.select("id", "title").join(custom.select("id", "published_scope"), "id", "left")
-
-
-def collection_index(listings: DataFrame) -> DataFrame:
-    """One listing per collection title; among repeated titles the greatest id wins."""
-    return listings.groupBy("title").agg(F.max("id").alias("id"), F.count(F.lit(1)).alias("listings"))

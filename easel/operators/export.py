@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from easel.operators.products import PRODUCT_DEFAULTS
 from easel.operators.sequence import rank_within
 
 # Import columns by 1-based position; positions not listed stay blank.
@@ -22,19 +21,17 @@ IMPORT_COLUMNS = {
 }
 IMPORT_WIDTH = 29
 
-# Where each import field comes from: a product column, or a constant default.
-_SOURCES = {
+# Import fields that hold a product's own values, and the columns those are in.
+PRODUCT_FIELDS = {
     "Handle": "handle", "Title": "title", "Body (HTML)": "body", "Vendor": "vendor", "Type": "type",
     "Tags": "tags", "Variant Price": "price", "Image Src": "image_src", "Image Position": "image_position",
-    "Published": PRODUCT_DEFAULTS["published"], "Option1 Name": PRODUCT_DEFAULTS["option1_name"],
-    "Option1 Value": PRODUCT_DEFAULTS["option1_value"], "Variant Grams": PRODUCT_DEFAULTS["variant_grams"],
-    "Variant Inventory Qty": PRODUCT_DEFAULTS["variant_inventory_qty"],
-    "Variant Inventory Policy": PRODUCT_DEFAULTS["variant_inventory_policy"],
-    "Variant Fulfillment Service": PRODUCT_DEFAULTS["variant_fulfillment_service"],
-    "Variant Requires Shipping": PRODUCT_DEFAULTS["variant_requires_shipping"],
-    "Variant Taxable": PRODUCT_DEFAULTS["variant_taxable"], "Gift Card": PRODUCT_DEFAULTS["gift_card"],
 }
-_FROM_PRODUCT = {"handle", "title", "body", "vendor", "type", "tags", "price", "image_src", "image_position"}
+# Import fields that are the same for every product (text, as the import file holds them).
+CONSTANT_FIELDS = {
+    "Published": "TRUE", "Option1 Name": "Title", "Option1 Value": "Default Title", "Variant Grams": "0.0",
+    "Variant Inventory Qty": "1", "Variant Inventory Policy": "deny", "Variant Fulfillment Service": "manual",
+    "Variant Requires Shipping": "TRUE", "Variant Taxable": "TRUE", "Gift Card": "FALSE",
+}
 
 
 def export_preview(products: DataFrame, n: int) -> DataFrame:
@@ -89,10 +86,10 @@ def import_layout(rows: DataFrame) -> DataFrame:
         name = IMPORT_COLUMNS.get(pos)
         if name is None:
             value = F.lit("")
-        elif _SOURCES[name] in _FROM_PRODUCT:
-            value = F.coalesce(F.col(_SOURCES[name]).cast("string"), F.lit(""))
+        elif name in PRODUCT_FIELDS:
+            value = F.coalesce(F.col(PRODUCT_FIELDS[name]).cast("string"), F.lit(""))
         else:
-            value = F.when(later, F.lit("")).otherwise(F.lit(_SOURCES[name]))
+            value = F.when(later, F.lit("")).otherwise(F.lit(CONSTANT_FIELDS[name]))
         cols.append(value.alias(f"c{pos:02d}"))
     return rows.select("sheet", "row_no", "image_order", *cols)
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from easel.operators.sequence import broadcast_if_small
+from easel.session import cut_lineage
+
 # Header names the inventory columns are bound by, in field order.
 REQUIRED_HEADERS = ("Lot Number", "Lot Title", "Lot Description", "Reserve", "Genres")
 FIELD_COLUMNS = ("lot_number", "lot_title", "lot_description", "reserve", "genres")
@@ -21,9 +24,8 @@ def header_bindings(cells: DataFrame) -> DataFrame:
     names = _cell_columns(cells)
     header = F.array(*[F.col(c) for c in names])
     width = len(names)
-    per_sheet = cells.groupBy("sheet").agg(
-        F.first(F.when(F.col("row_no") == 1, header), ignorenulls=True).alias("header")
-    )
+    headers = cells.where(F.col("row_no") == 1).groupBy("sheet").agg(F.first(header).alias("header"))
+    per_sheet = cells.select("sheet").distinct().join(headers, "sheet", "left")
     entries = []
     for field in REQUIRED_HEADERS:
         from_right = F.coalesce(F.array_position(F.reverse("header"), F.lit(field)), F.lit(0))
@@ -59,15 +61,15 @@ def bind_rows(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Inventory rows of every sheet that has all five headers, and the quarantined sheets.
 
     Data rows (``row_no >= 2``) keep their values untouched, blank rows included. The
-    per-sheet layout is small (one row per tab), so adaptive execution broadcasts it.
+    per-sheet layout, one short row per tab, is stored once and sent to the rows.
     """
-    layouts = sheet_layouts(cells)
+    layouts = cut_lineage(sheet_layouts(cells))
     good = layouts.where(F.size("missing") == 0).drop("missing")
     quarantined = layouts.where(F.size("missing") > 0).select("sheet", F.array_join("missing", ",").alias("missing"))
     names = _cell_columns(cells)
     row = F.array(*[F.col(c) for c in names])
     rows = cells.where(F.col("row_no") >= 2).select("sheet", "row_no", row.alias("_cells")).join(
-        good.select("sheet", *[F.col(c).alias("_p_" + c) for c in FIELD_COLUMNS]), "sheet"
+        broadcast_if_small(good.select("sheet", *[F.col(c).alias("_p_" + c) for c in FIELD_COLUMNS])), "sheet"
     )
     bound = rows.select("sheet", "row_no", *[F.element_at("_cells", F.col("_p_" + c)).alias(c) for c in FIELD_COLUMNS])
     return bound, quarantined

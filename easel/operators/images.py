@@ -104,15 +104,6 @@ def latin_filenames(nodes: DataFrame) -> DataFrame:
     return names.select("name", transliterate(F.col("name")).alias("latin"))
 
 
-def refresh_index(index: DataFrame, listing: DataFrame, roots: DataFrame) -> DataFrame:
-    """The index with the given roots' rows replaced by ``listing``'s rows for them.
-
-    ``roots`` has a ``name`` column; ``listing`` must already be limited to those roots.
-    """
-    kept = index.join(roots.select(F.col("name").alias("rootfolder")), "rootfolder", "left_anti")
-    return kept.select(*IMAGE_COLUMNS).unionByName(listing.select(*IMAGE_COLUMNS))
-
-
 def read_index(
     index: DataFrame, nodes: DataFrame, roots: DataFrame, force: bool = False
 ) -> tuple[DataFrame, DataFrame]:

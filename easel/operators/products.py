@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from easel.functions.text import DEFAULT_HEADING, LABELS, body_html, description_field, slug
-from easel.operators.sequence import number_within
+from easel.operators.sequence import broadcast_if_small, number_within
 from easel.operators.tags import genre_tags
+from easel.session import cut_lineage
 
 DEFAULT_VENDOR = "Vintage Gallery"
 PAST_LAST_TITLE = "PAST_LAST_TITLE"
@@ -26,20 +27,6 @@ PRODUCT_COLUMNS = [
     "sheet", "row_no", "handle", "number", "title", "body", "type", "tags", "price", "ordinal", "vendor",
 ]
 
-# Constant fields of a store import row, in import order (text, as the import file holds them).
-PRODUCT_DEFAULTS = {
-    "published": "TRUE",
-    "option1_name": "Title",
-    "option1_value": "Default Title",
-    "variant_grams": "0.0",
-    "variant_inventory_qty": "1",
-    "variant_inventory_policy": "deny",
-    "variant_fulfillment_service": "manual",
-    "variant_requires_shipping": "TRUE",
-    "variant_taxable": "TRUE",
-    "gift_card": "FALSE",
-}
-
 
 def _filled(c: str) -> Column:
     return F.col(c).isNotNull() & (F.col(c) != "")
@@ -65,9 +52,10 @@ def missing_labels(description: Column) -> Column:
 def classify_lots(inventory: DataFrame) -> DataFrame:
     """Every inventory row with its sheet extents, ``titled`` flag and rejection ``reasons``.
 
-    ``reasons`` is null for rows that are kept.
+    ``reasons`` is null for rows that are kept. The extents, one short row per sheet, are stored once
+    and sent to the rows, so that the inventory itself isn't shuffled for them.
     """
-    rows = inventory.join(sheet_extents(inventory), "sheet")
+    rows = inventory.join(broadcast_if_small(cut_lineage(sheet_extents(inventory))), "sheet")
     last_title = F.coalesce("last_title", F.lit(0))
     last_desc = F.coalesce("last_description", F.lit(0))
     missing = missing_labels(F.col("lot_description"))
@@ -124,6 +112,7 @@ def product_frame(
     heading: str = DEFAULT_HEADING,
     footer: str = "",
     keep: tuple[str, ...] = (),
+    strict: bool = False,
 ) -> DataFrame:
     """Accepted products of every sheet: ``sheet, row_no, handle, number, title, body, type, tags,
     price, ordinal, vendor`` (plus any ``keep`` columns such as ``slug``).
@@ -131,9 +120,14 @@ def product_frame(
     ``ordinal`` is the row's number among the sheet's data rows: ``row_no`` is the row's position
     in the tab and the header is row 1, so it is ``row_no - 1``, with no shuffle and unaffected by
     rows missing from the table. ``body`` and ``ordinal`` are '' for rows below the last
-    description. Text fields are passed through unchanged with null as ''.
+    description. Text fields are passed through unchanged with null as ''. With ``strict``, a row that
+    lacks labels fails the job, naming the row and the labels, instead of being left out.
     """
-    accepted = assign_handles(classify_lots(inventory).where("titled"), inventory).where(F.col("reasons").isNull())
+    accepted = F.col("reasons").isNull()
+    if strict:
+        message = F.format_string("sheet %s, row %d: the description lacks %s", "sheet", "row_no", "reasons")
+        accepted = F.when(accepted, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    accepted = assign_handles(classify_lots(inventory).where("titled"), inventory).where(accepted)
     described = F.col("row_no") <= F.coalesce("last_description", F.lit(0))
     fields = [description_field(F.col("lot_description"), lbl) for lbl in LABELS]
     products = accepted.select(

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
-# Upper bound on the row count of a lookup table that may be broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+# Upper bound on the bytes of a lookup table that may be broadcast to every executor.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def number_within(
@@ -53,14 +53,16 @@ def number_within(
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` (numbers and text) for broadcast only after checking that it has at most ``max_bytes``.
 
     Beyond the bound the frame is returned unmarked and the join falls back to a shuffle join,
     which adaptive execution may still turn into a broadcast once it has measured the data.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(8 * len(df.columns)).cast("long"))
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def order_key(df: DataFrame, order_cols: Sequence[str], out: str) -> DataFrame:

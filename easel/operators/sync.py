@@ -84,6 +84,15 @@ def catalog_upsert(incoming: DataFrame, store_products: DataFrame) -> DataFrame:
     )
 
 
+def upsert_counts(incoming: DataFrame, store_products: DataFrame) -> DataFrame:
+    """How many products an upsert creates and updates: ``action, products``."""
+    action = F.when(F.col("store_id").isNull(), F.lit("create")).otherwise(F.lit("update")).alias("action")
+    return (
+        incoming.select("handle").join(_store_ids(store_products), "handle", "left")
+        .groupBy(action).agg(F.count(F.lit(1)).alias("products"))
+    )
+
+
 def catalog_diff(incoming: DataFrame, store_products: DataFrame) -> DataFrame:
     """Field-by-field changes the upsert would make on existing products."""
     store = store_snapshot(store_products)

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from easel.functions.text import DEFAULT_HEADING
 from easel.operators import collections as coll
 from easel.operators import export, headers, images, products, sync, tags, tree
 from easel.operators.products import DEFAULT_VENDOR
 from easel.session import run_folder
+from easel.sinks.files import create_collections
 from easel.sinks.writers import write_partitioned, write_snapshot
 from easel.sources.tables import read_table
 
@@ -27,8 +29,8 @@ def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
 
-def _products(spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR, keep=()) -> DataFrame:
-    return products.product_frame(_t(spark, tables, "lot_rows"), _t(spark, tables, "tag_rows"), vendor, keep=keep)
+def _products(spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR, **how) -> DataFrame:
+    return products.product_frame(_t(spark, tables, "lot_rows"), _t(spark, tables, "tag_rows"), vendor, **how)
 
 
 def _listing(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,9 +39,15 @@ def _listing(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---- inventory and products ----------------------------------------------------------------
 
-def product_frame(spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR) -> DataFrame:
-    """Accepted products of every sheet."""
-    return _products(spark, tables, vendor)
+def product_frame(
+    spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR, heading: str = DEFAULT_HEADING, footer: str = "",
+    strict: bool = False,
+) -> DataFrame:
+    """Accepted products of every sheet, their bodies between ``heading`` and ``footer``.
+
+    With ``strict``, a description that lacks a label fails the job.
+    """
+    return _products(spark, tables, vendor, heading=heading, footer=footer, strict=strict)
 
 
 def sheet_catalog(spark: SparkSession, tables: str) -> DataFrame:
@@ -389,17 +397,26 @@ def sync_summary_by_sheet(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("sheet", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols])
 
 
-def _sheet_products(spark, tables, sheet, vendor):
-    return sync.sheet_products(_products(spark, tables, vendor), sheet)
+def _sheet_products(spark, tables, sheet, vendor, **how):
+    rows = _t(spark, tables, "lot_rows").where(F.col("sheet") == sheet)
+    return sync.sheet_products(products.product_frame(rows, _t(spark, tables, "tag_rows"), vendor, **how), sheet)
 
 
 def catalog_upsert(
-    spark: SparkSession, tables: str, sheet: str = DEFAULT_SHEET, vendor: str = DEFAULT_VENDOR, output: str | None = None
+    spark: SparkSession, tables: str, sheet: str = DEFAULT_SHEET, vendor: str = DEFAULT_VENDOR, output: str | None = None,
+    heading: str = DEFAULT_HEADING, footer: str = "", strict: bool = False,
 ) -> DataFrame:
-    """Upsert one sheet into the store snapshot; the new snapshot is written to a new path."""
-    incoming = _sheet_products(spark, tables, sheet, vendor)
-    nxt = sync.catalog_upsert(incoming, _t(spark, tables, "store_products"))
-    return write_snapshot(nxt, output or run_folder(spark, "store_products"))
+    """Upsert one sheet into the store snapshot; the new snapshot is written to a new path.
+
+    How many products are created and updated is written beside it, to ``<output>-counts``
+    (``action, products``).
+    """
+    out = output or run_folder(spark, "store_products")
+    incoming = _sheet_products(spark, tables, sheet, vendor, heading=heading, footer=footer, strict=strict)
+    store = _t(spark, tables, "store_products")
+    snapshot = write_snapshot(sync.catalog_upsert(incoming, store), out)
+    write_snapshot(sync.upsert_counts(incoming, store), f"{out}-counts")
+    return snapshot
 
 
 def catalog_diff(spark: SparkSession, tables: str, sheet: str = DEFAULT_SHEET, vendor: str = DEFAULT_VENDOR) -> DataFrame:
@@ -457,9 +474,17 @@ def collection_names(spark: SparkSession, tables: str) -> DataFrame:
     return coll.collection_names(_products(spark, tables))
 
 
-def missing_collections(spark: SparkSession, tables: str) -> DataFrame:
-    """Collections the store lacks."""
-    return coll.missing_collections(_products(spark, tables), _t(spark, tables, "collection_listings"))
+def missing_collections(spark: SparkSession, tables: str, writer=None, output: str | None = None) -> DataFrame:
+    """Collections the store lacks.
+
+    With a ``writer``, each is created by its ``put_collection(title)``, and the outcomes (``title, status,
+    error``) are written to ``output`` and returned; one that fails doesn't stop the others.
+    """
+    missing = coll.missing_collections(_products(spark, tables), _t(spark, tables, "collection_listings"))
+    if writer is None:
+        return missing
+    created = missing.mapInPandas(create_collections(writer), "title string, status string, error string")
+    return write_snapshot(created, output or run_folder(spark, "collections"))
 
 
 def collection_scope(spark: SparkSession, tables: str) -> DataFrame:

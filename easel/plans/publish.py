@@ -81,7 +81,8 @@ def catalog_publish(
     error`` per product. A failed product or image is reported and the rest go on."""
     out = output or run_folder(spark, "catalog_publish")
     writer = writer or FolderStoreWriter(f"{out}/store")
-    frame = products.product_frame(read_table(spark, tables, "lot_rows"), read_table(spark, tables, "tag_rows"), vendor)
+    rows = read_table(spark, tables, "lot_rows").where(F.col("sheet") == sheet)
+    frame = products.product_frame(rows, read_table(spark, tables, "tag_rows"), vendor)
     incoming = sync.sheet_products(frame, sheet)
     store = read_table(spark, tables, "store_products")
     payload = sync.product_payload(incoming, store).select(
@@ -149,7 +150,8 @@ def full_sync(
 
     frame_path, table_path = f"{out}/product_frame", f"{out}/image_table"
     if not _done(spark, frame_path):
-        frame = products.product_frame(read_table(spark, tables, "lot_rows"), read_table(spark, tables, "tag_rows"), vendor)
+        rows = read_table(spark, tables, "lot_rows").where(F.col("sheet") == sheet)
+        frame = products.product_frame(rows, read_table(spark, tables, "tag_rows"), vendor)
         write_snapshot(sync.sheet_products(frame, sheet), frame_path)
     incoming = spark.read.parquet(frame_path)
     if not _done(spark, table_path):

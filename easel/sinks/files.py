@@ -92,6 +92,22 @@ class FolderStoreWriter:
         put_bytes(self.base, f"images/{name}/{position:04d}-{filename}", content)
 
 
+def create_collections(writer):
+    """``mapInPandas`` function creating collections by ``writer.put_collection(title)``; one outcome each."""
+    def run(batches):
+        for pdf in batches:
+            errors = []
+            for title in pdf["title"]:
+                try:
+                    writer.put_collection(title)
+                    errors.append(None)
+                except Exception as exc:
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            status = ["ok" if e is None else "failed" for e in errors]
+            yield pd.DataFrame({"title": pdf["title"], "status": status, "error": pd.array(errors, dtype="string")})
+    return run
+
+
 def publish_products(writer):
     """``mapInPandas`` function sending product records through ``writer``; one outcome each."""
     def run(batches):

@@ -53,7 +53,6 @@ SCHEMAS: dict[str, StructType] = {
     "custom_collections": _schema(("id", L), ("published_scope", S)),
 }
 
-INVENTORY_COLUMNS = ["sheet", "row_no", "lot_number", "lot_title", "lot_description", "reserve", "genres"]
 IMAGE_COLUMNS = ["rootfolder", "foldername", "folderid", "filename", "fileid"]
 STORE_COLUMNS = ["id", "handle", "title", "body_html", "product_type", "tags", "vendor", "price"]
 

@@ -1,5 +1,6 @@
 """Hand-derived cases for handles, descriptions, tags, upserts, folder trees and export rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from easel.functions.text import title_case, transliterate
@@ -218,3 +219,11 @@ def test_header_report_for_tab_without_header_row(spark):
     bound, quarantined = headers.bind_rows(df)
     assert bound.count() == 0
     assert quarantined.collect()[0].missing == "Lot Number,Lot Title,Lot Description,Reserve,Genres"
+
+
+def test_strict_products_name_the_bad_row(spark):
+    inv = _inv(spark, [("S", 2, "1", "A", "TITLE: a", "", "")])
+    tag_rows = spark.createDataFrame([], "row_no long, genre string, tags string")
+    assert products.product_frame(inv, tag_rows).count() == 0
+    with pytest.raises(Exception, match="sheet S, row 2: the description lacks SIZE"):
+        products.product_frame(inv, tag_rows, strict=True).collect()

@@ -2,7 +2,9 @@
 
 import pytest
 
+from easel.operators import headers
 from easel.plans import jobs
+from easel.sources.tables import read_table
 
 PLAIN_JOBS = [
     "product_frame", "sync_plan", "image_listing", "catalog_upsert", "multi_sheet_sync", "image_replace",
@@ -34,3 +36,13 @@ def test_windows_are_partitioned(spark, sf001):
     for name in ("product_frame", "image_replace", "export_preview"):
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "SinglePartition" not in plan, name
+
+
+def test_inventory_is_not_shuffled_by_sheet(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bound, _ = headers.bind_rows(read_table(spark, sf001, "sheet_cells"))
+        for df in (jobs.rejected_lots(spark, sf001), bound):
+            assert "hashpartitioning(sheet" not in _plan(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -35,7 +35,7 @@ def test_order_key_is_global_position(spark, rows):
 
 def test_broadcast_only_below_bound(spark):
     small = spark.range(5)
-    assert "broadcast" in str(broadcast_if_small(small, 10)._jdf.queryExecution().logical()).lower()
+    assert "broadcast" in str(broadcast_if_small(small, 1000)._jdf.queryExecution().logical()).lower()
     assert broadcast_if_small(small, 3) is small
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from easel.sinks.files import stage_batches
-from easel.plans import publish
+from easel.plans import jobs, publish
 from easel.sinks.writers import write_index
 from easel.sources.sheets import read_sheet_csv, read_tag_csv
 from easel.sources.tables import read_table
@@ -149,3 +149,22 @@ def test_files_that_cannot_be_written_are_reported(spark, scratch):
     assert {r.fileid: (r.length, r.sha256 is not None) for r in report.collect()} == {
         "1": (1, True), "2": (1, False), "3": (1, False), "4": (None, False),
     }
+
+
+def test_collections_are_created_and_failures_reported(spark, sf001, scratch):
+    class Writer:
+        def put_collection(self, title):
+            if title.startswith("A"):
+                raise ValueError("refused")
+
+    wanted = {r.title for r in jobs.missing_collections(spark, sf001).collect()}
+    outcomes = jobs.missing_collections(spark, sf001, Writer(), os.path.join(scratch, "collections"))
+    assert {(r.title, r.status) for r in outcomes.collect()} == {(t, "failed" if t.startswith("A") else "ok") for t in wanted}
+
+
+def test_upsert_reports_its_counts(spark, sf001, scratch):
+    out = os.path.join(scratch, "store")
+    snapshot = jobs.catalog_upsert(spark, sf001, output=out)
+    plan = jobs.sync_plan(spark, sf001).where("sheet = 'Stock'").groupBy("action").count()
+    assert {tuple(r) for r in spark.read.parquet(f"{out}-counts").collect()} == {tuple(r) for r in plan.collect()}
+    assert snapshot.where("id is null").count() == plan.where("action = 'create'").first()["count"]
