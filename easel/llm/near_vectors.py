@@ -4,7 +4,8 @@ Two unit vectors of cosine c are sqrt(2 - 2c) apart. After a fixed rotation the
 into blocks; the squared distance is the sum over blocks, so in at least one block it is within an
 equal share of the budget. Each block is a range join on a grid of its first coordinates, and all
 candidates are verified on the whole vectors. A pair counts in the block where it is closest, so that
-links are added up without a row for each.
+links are added up without a row for each. A crowded cell is cut into parts, and each part of its
+probes meets each part of its vectors in a task of bounded size.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from easel.llm.textarrays import mix
 from easel.operators.components import connected_components
+from easel.operators.sequence import broadcast_if_small
 from easel.session import cut_lineage
 
 BLOCK_DIMENSIONS = 8
@@ -26,6 +28,8 @@ BLOCK_DIMENSIONS = 8
 GRID_DIMENSIONS = 2
 #: Probes that are compared with all vectors of a cell at once.
 PROBES_AT_ONCE = 256
+#: Vectors of a cell, about, that one task holds at once.
+PART_VECTORS = 8192
 
 
 def rotation(dimensions: int) -> np.ndarray:
@@ -34,7 +38,7 @@ def rotation(dimensions: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def _cells(vectors: DataFrame, threshold: float) -> DataFrame:
+def _cells(vectors: DataFrame, threshold: float, probes: bool = True) -> DataFrame:
     """Every block of every vector at home in its own grid cell, and as a probe in all within reach."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +57,8 @@ def _cells(vectors: DataFrame, threshold: float) -> DataFrame:
                         own = mix((labels * 65_537 + d).astype(np.uint64) * np.uint64(1_000_003) + np.uint64(b))
                         low = np.floor((grid - reach) / (2 * reach))
                         steps = [(np.floor(grid / (2 * reach)), False)]
-                        steps += [(low + np.array(s), True) for s in product((0, 1), repeat=grid.shape[1])]
+                        if probes:
+                            steps += [(low + np.array(s), True) for s in product((0, 1), repeat=grid.shape[1])]
                         for place, probe in steps:
                             cell = own
                             for k in range(grid.shape[1]):
@@ -83,8 +88,24 @@ def block_dimensions(dimensions: int) -> list[np.ndarray]:
     return np.array_split(np.arange(dimensions), max(1, dimensions // BLOCK_DIMENSIONS))
 
 
-def cell_links(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Links by grid cell: ``id, others`` linked there, and ``least``, the least id they connect it with."""
+def _parted_cells(vectors: DataFrame, threshold: float, part_vectors: int) -> DataFrame:
+    """The rows of ``_cells`` with ``home_part, probe_part``, in which every probe of a cell meets every vector once."""
+    crowded = cut_lineage(
+        _cells(vectors, threshold, probes=False).groupBy("cell").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > part_vectors).select("cell", F.ceil(F.col("_n") / part_vectors).alias("_parts"))
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    rows = _cells(vectors, threshold).join(broadcast_if_small(crowded), "cell", "left")
+    own = F.pmod(F.xxhash64("id"), parts)
+    return rows.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).select(
+        "cell", F.when(F.col("probe"), F.col("_other")).otherwise(F.col("_own")).alias("home_part"),
+        F.when(F.col("probe"), F.col("_own")).otherwise(F.col("_other")).alias("probe_part"),
+        "block", "probe", "id", "copies", "embedding",
+    )
+
+
+def cell_links(vectors: DataFrame, threshold: float, part_vectors: int = PART_VECTORS) -> DataFrame:
+    """Links by part of a cell: ``id, others`` linked there, and ``least``, the least id they connect it with."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -116,17 +137,19 @@ def cell_links(vectors: DataFrame, threshold: float) -> DataFrame:
         linked = np.flatnonzero((others > 0) | (least < np.arange(len(names))))
         return pa.table([pa.array(names[linked]), pa.array(others[linked]), pa.array(names[least[linked]])], names=["id", "others", "least"])
 
-    return _cells(vectors, threshold).groupBy("cell").applyInArrow(compare, "id long, others long, least long")
+    parts = _parted_cells(vectors, threshold, part_vectors)
+    return parts.groupBy("cell", "home_part", "probe_part").applyInArrow(compare, "id long, others long, least long")
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
+def near_vectors(vectors: DataFrame, threshold: float = 0.98, part_vectors: int = PART_VECTORS) -> DataFrame:
     """Link the rows of ``vectors`` (``vec_id, embedding, label``) by cosine within a label.
 
     Returns ``vec_id, n_links, component_id, kept``: how many other rows a vector is linked with
     directly, the smallest ``vec_id`` reachable by links, and whether that is its own. Rows with a
     null id, label, vector or component, with components that are not finite, or of length zero are
     linked with nothing, and vectors of different lengths are never linked. Rows that repeat count
-    as vectors of their own. Other columns are ignored.
+    as vectors of their own. Other columns are ignored. A task compares about ``part_vectors`` vectors
+    at once.
     """
     rows = vectors.select(
         F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding"
@@ -141,7 +164,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         rows.where("_key is not null").groupBy("label", "_key")
         .agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding"))
     )
-    links = cut_lineage(cell_links(distinct, threshold))
+    links = cut_lineage(cell_links(distinct, threshold, part_vectors))
     others = links.groupBy("id").agg(F.sum("others").alias("_others"))
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
     classes = (

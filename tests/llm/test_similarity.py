@@ -47,13 +47,16 @@ def test_near_vectors(spark):
     rows = [(k, rng.standard_normal(16).tolist(), k % 2) for k in range(60)]
     rows += [(100 + k, (np.array(rows[k][1]) * 3 + rng.standard_normal(16) * 0.25).tolist(), k % 2) for k in range(40)]
     rows += [(200, rows[0][1], 0), (201, rows[0][1], None), (202, None, 0), (203, [0.0] * 16, 0), (204, [float("nan")] * 16, 0), (205, [1.0, None], 0)]
-    got = near_vectors(spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, label int, copies string"))
+    vectors = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, label int, copies string")
     usable = {k: np.array(v) / np.linalg.norm(v) for k, v, label in rows if k < 201}
     label = {k: label for k, _, label in rows}
     linked = [(a, b) for a in usable for b in usable if a < b and label[a] == label[b] and usable[a] @ usable[b] >= 0.98]
     assert linked
     group = components([r[0] for r in rows], linked)
-    assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {k: (sum(k in pair for pair in linked), group[k]) for k in group}
+    expected = {k: (sum(k in pair for pair in linked), group[k]) for k in group}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(vectors).collect()} == expected
+    in_parts = near_vectors(vectors, part_vectors=3)
+    assert {r.vec_id: (r.n_links, r.component_id) for r in in_parts.collect()} == expected
 
 
 def test_fingerprints(spark):
