@@ -19,7 +19,7 @@ from easel.operators import export, headers, images, products, sync, tags, tree
 from easel.operators.products import DEFAULT_VENDOR
 from easel.session import run_folder
 from easel.sinks.files import create_collections
-from easel.sinks.writers import write_partitioned, write_snapshot
+from easel.sinks.writers import refreshed_index, write_import_sheets, write_index, write_partitioned, write_snapshot
 from easel.sources.tables import read_table
 
 DEFAULT_SHEET = "Stock"
@@ -145,7 +145,6 @@ def import_sheet(spark: SparkSession, tables: str, match_by: str = "number", out
     listing = _listing(spark, tables)
     rows = export.import_layout(export.image_rows(prods, listing, key=match_by))
     if output:
-        from easel.sinks.writers import write_import_sheets
         write_import_sheets(rows, output)
     return rows
 
@@ -311,17 +310,14 @@ def image_index_refresh(
 ) -> DataFrame:
     """Replace the chosen roots' rows of the saved index with a fresh listing.
 
-    The index is written partitioned by ``rootfolder``; only refreshed roots' partitions are
-    replaced and refreshed roots that became empty lose their partition.
+    The new index is written to a path of its own, partitioned by ``rootfolder``; refreshed roots that
+    became empty are not in it.
     """
-    from easel.sinks.writers import write_index
     nodes = _t(spark, tables, "folder_nodes")
     chosen = _roots_like(spark, tables, roots, root_prefixes)
     fresh = tree.image_listing(nodes, chosen)
     out = output or run_folder(spark, "image_index")
-    index = _t(spark, tables, "image_index")
-    write_index(index, out, None)
-    return write_index(fresh, out, chosen)
+    return write_index(refreshed_index(_t(spark, tables, "image_index"), fresh, chosen), out)
 
 
 def image_index_read(
@@ -330,15 +326,13 @@ def image_index_read(
 ) -> DataFrame:
     """Index rows for chosen roots, relisting roots missing from the index (or all, if forced);
     relisted roots are saved back to a copy of the index."""
-    from easel.sinks.writers import write_index
     nodes = _t(spark, tables, "folder_nodes")
     index = _t(spark, tables, "image_index")
     chosen = _roots_like(spark, tables, roots, root_prefixes)
     rows, relisted = images.read_index(index, nodes, chosen, force)
     out = output or run_folder(spark, "image_index")
-    write_index(index, out, None)
     fresh = rows.join(relisted.select(F.col("name").alias("rootfolder")), "rootfolder", "left_semi")
-    saved = write_index(fresh, out, relisted)
+    saved = write_index(refreshed_index(index, fresh, relisted), out)
     return saved.join(chosen.select(F.col("name").alias("rootfolder")), "rootfolder", "left_semi")
 
 

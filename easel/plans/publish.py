@@ -3,14 +3,16 @@ the end-to-end sync of one sheet."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from easel.operators import images, products, sync, tree
 from easel.operators.products import DEFAULT_VENDOR
-from easel.session import run_folder
+from easel.session import path_exists, run_folder, unused_path
 from easel.sinks.files import FolderStoreWriter, publish_images, publish_products, stage_batches
-from easel.sinks.writers import write_index, write_snapshot
+from easel.sinks.writers import read_index, refreshed_index, write_index, write_snapshot
 from easel.sources.tables import read_table
 
 DEFAULT_SHEET = "Stock"
@@ -18,15 +20,19 @@ DEFAULT_SHEET = "Stock"
 BYTES_BATCH_ROWS = 64
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
+def _finished(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Where a step's result is stored: ``path``, to which ``write`` stores it unless it is there already.
 
-def _done(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, f"{path}/_SUCCESS")
-    return fs.exists(p)
+    What an attempt that was cut off has left stays untouched; the next one writes to ``path-1`` and so on.
+    """
+    at, attempt = path, 0
+    while path_exists(spark, at):
+        if path_exists(spark, f"{at}/_SUCCESS"):
+            return at
+        attempt += 1
+        at = f"{path}-{attempt}"
+    write(at)
+    return at
 
 
 def _with_small_batches(spark: SparkSession, action):
@@ -69,7 +75,7 @@ def image_stage(
     wanted = spark.createDataFrame([(r,) for r in roots], "name string") if roots is not None else None
     listing = tree.image_listing(read_table(spark, tables, "folder_nodes"), wanted)
     contents = read_table(spark, tables, "file_contents")
-    return stage_images(listing, contents, base, target, f"{base}/_report")
+    return stage_images(listing, contents, base, target, unused_path(spark, f"{base}/_report"))
 
 
 def catalog_publish(
@@ -90,7 +96,7 @@ def catalog_publish(
     )
     product_outcomes = write_snapshot(
         payload.mapInPandas(publish_products(writer), "handle string, status string, error string"),
-        f"{out}/product_outcomes",
+        unused_path(spark, f"{out}/product_outcomes"),
     )
     with_ids = sync.replacement_images(incoming, read_table(spark, tables, "folder_nodes"), with_fileid=True)
     with_bytes = with_ids.join(read_table(spark, tables, "file_contents"), "fileid", "left")
@@ -98,7 +104,7 @@ def catalog_publish(
         with_bytes.select("handle", "image_position", "filename", "content").mapInPandas(
             publish_images(writer), "handle string, image_position int, status string, error string"
         ),
-        f"{out}/image_outcomes",
+        unused_path(spark, f"{out}/image_outcomes"),
     ))
     per_product = image_outcomes.groupBy("handle").agg(
         F.count(F.when(F.col("status") == "ok", F.lit(1))).alias("images_sent"),
@@ -137,35 +143,29 @@ def full_sync(
     store = read_table(spark, tables, "store_products")
     root = spark.createDataFrame([(sheet,)], "name string")
 
-    if not _done(spark, f"{out}/image_index_done"):
-        write_index(read_table(spark, tables, "image_index"), f"{out}/image_index", None)
-        write_index(tree.image_listing(nodes, root), f"{out}/image_index", root)
-        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(f"{out}/image_index_done")
-    index = spark.read.schema(read_table(spark, tables, "image_index").schema).option("basePath", f"{out}/image_index") \
-        .parquet(f"{out}/image_index").select("rootfolder", "foldername", "folderid", "filename", "fileid")
-    sheet_listing = index.where(F.col("rootfolder") == sheet)
+    def new_index(at: str) -> None:
+        write_index(refreshed_index(read_table(spark, tables, "image_index"), tree.image_listing(nodes, root), root), at)
 
-    if not _done(spark, f"{out}/stage_report"):
-        stage_images(sheet_listing, contents, out, "stage", f"{out}/stage_report")
+    index = read_index(spark, _finished(spark, f"{out}/image_index", new_index))
+    sheet_listing = index.where(F.col("rootfolder") == sheet)
+    _finished(spark, f"{out}/stage_report", lambda at: stage_images(sheet_listing, contents, out, "stage", at))
 
-    frame_path, table_path = f"{out}/product_frame", f"{out}/image_table"
-    if not _done(spark, frame_path):
+    def new_products(at: str) -> None:
         rows = read_table(spark, tables, "lot_rows").where(F.col("sheet") == sheet)
         frame = products.product_frame(rows, read_table(spark, tables, "tag_rows"), vendor)
-        write_snapshot(sync.sheet_products(frame, sheet), frame_path)
-    incoming = spark.read.parquet(frame_path)
-    if not _done(spark, table_path):
-        write_snapshot(sheet_listing, table_path)
-
-    if not _done(spark, f"{out}/store_products"):
-        write_snapshot(sync.catalog_upsert(incoming, store), f"{out}/store_products")
-    if not _done(spark, f"{out}/store_images"):
-        write_snapshot(sync.image_replace(incoming, nodes, read_table(spark, tables, "store_images")), f"{out}/store_images")
-
-    outcomes_path = f"{out}/outcomes"
-    if not _done(spark, outcomes_path):
+        write_snapshot(sync.sheet_products(frame, sheet), at)
+
+    incoming = spark.read.parquet(_finished(spark, f"{out}/product_frame", new_products))
+    _finished(spark, f"{out}/image_table", lambda at: write_snapshot(sheet_listing, at))
+    _finished(spark, f"{out}/store_products", lambda at: write_snapshot(sync.catalog_upsert(incoming, store), at))
+    _finished(spark, f"{out}/store_images", lambda at: write_snapshot(
+        sync.image_replace(incoming, nodes, read_table(spark, tables, "store_images")), at
+    ))
+
+    def new_outcomes(at: str) -> None:
         new_images = sync.replacement_images(incoming, nodes, with_fileid=True)
         lengths = contents.select("fileid", F.octet_length("content").alias("_len"))
         missing = new_images.join(lengths, "fileid", "left").where(F.coalesce("_len", F.lit(0)) == 0)
-        write_snapshot(sync.sync_outcomes(incoming, store, new_images, missing), outcomes_path)
-    return spark.read.parquet(outcomes_path)
+        write_snapshot(sync.sync_outcomes(incoming, store, new_images, missing), at)
+
+    return spark.read.parquet(_finished(spark, f"{out}/outcomes", new_outcomes))

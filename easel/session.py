@@ -45,6 +45,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/easel-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any storage that Spark can reach."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def unused_path(spark: SparkSession, path: str) -> str:
+    """``path`` if there is nothing yet, else the same with the first free number at its end."""
+    at, k = path, 0
+    while path_exists(spark, at):
+        k += 1
+        at = f"{path}-{k}"
+    return at
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame.
 

@@ -1,8 +1,9 @@
-"""Writers. Snapshots are always written to a new path and read back, never over their input."""
+"""Writers. Everything is written to a new path: where something is already, the write fails and leaves
+it as it is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from easel.sources.tables import IMAGE_COLUMNS, SCHEMAS
@@ -10,7 +11,7 @@ from easel.sources.tables import IMAGE_COLUMNS, SCHEMAS
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return it read back with the same schema."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -29,62 +30,29 @@ def write_partitioned(df: DataFrame, path: str, column: str, *within: str) -> Da
 
     Rows are range-clustered by ``column`` and ``within`` first (see ``clustered``).
     """
-    clustered(df, column, *within).write.mode("overwrite").partitionBy(column).parquet(path)
+    clustered(df, column, *within).write.partitionBy(column).parquet(path)
     back = df.sparkSession.read.schema(df.schema).option("basePath", path).parquet(path)
     return back.select(*df.columns)
 
 
-def write_index(listing: DataFrame, path: str, roots: DataFrame | None) -> DataFrame:
-    """Write image-index rows partitioned by ``rootfolder``.
+def refreshed_index(index: DataFrame, fresh: DataFrame, roots: DataFrame) -> DataFrame:
+    """``index`` with the rows of ``roots`` (a ``name`` frame) replaced by those in ``fresh``.
 
-    With ``roots`` (a ``name`` frame), only those roots' partitions are replaced: dynamic
-    partition overwrite rewrites the partitions present in ``listing``, and the partitions of
-    refreshed roots that have no rows any more are removed first. Without ``roots`` the whole
-    index is written. Returns the index as stored.
+    A root without fresh rows is no longer in the index.
     """
-    spark = listing.sparkSession
-    rows = listing.select(*IMAGE_COLUMNS)
-    if roots is None:
-        clustered(rows, "rootfolder", "fileid").write.mode("overwrite").partitionBy("rootfolder").parquet(path)
-    else:
-        emptied = roots.select(F.col("name").alias("rootfolder")).join(
-            rows.select("rootfolder").distinct(), "rootfolder", "left_anti"
-        )
-        _drop_partitions(spark, path, "rootfolder", emptied)
-        (
-            clustered(rows, "rootfolder", "fileid").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("rootfolder").parquet(path)
-        )
-    return (
-        spark.read.schema(SCHEMAS["image_index"]).option("basePath", path).parquet(path).select(*IMAGE_COLUMNS)
-    )
+    others = index.join(roots.select(F.col("name").alias("rootfolder")), "rootfolder", "left_anti")
+    return others.select(*IMAGE_COLUMNS).unionByName(fresh.select(*IMAGE_COLUMNS))
 
 
-def _drop_partitions(spark, path: str, column: str, values: DataFrame) -> None:
-    """Remove the partition folders of ``values`` below ``path`` (written by this library).
+def write_index(listing: DataFrame, path: str) -> DataFrame:
+    """Write image-index rows partitioned by ``rootfolder`` and return them as stored."""
+    clustered(listing.select(*IMAGE_COLUMNS), "rootfolder", "fileid").write.partitionBy("rootfolder").parquet(path)
+    return read_index(listing.sparkSession, path)
 
-    The set of emptied roots is bounded by the roots being refreshed, which the caller named.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(conf)
-    for row in values.toLocalIterator():
-        part = jvm.org.apache.hadoop.fs.Path(base, f"{column}={_escape_partition(row[0])}")
-        if fs.exists(part):
-            fs.delete(part, True)
-
-
-# Characters Spark percent-encodes in partition folder names (besides control characters).
-_PARTITION_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
 
-
-def _escape_partition(value: str) -> str:
-    if value is None:
-        return "__HIVE_DEFAULT_PARTITION__"
-    return "".join(
-        f"%{ord(ch):02X}" if ch in _PARTITION_ESCAPES or ord(ch) < 0x20 else ch for ch in value
-    )
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The image index that ``write_index`` stored at ``path``."""
+    return spark.read.schema(SCHEMAS["image_index"]).option("basePath", path).parquet(path).select(*IMAGE_COLUMNS)
 
 
 def write_import_sheets(rows: DataFrame, path: str) -> None:
@@ -106,7 +74,7 @@ def write_import_sheets(rows: DataFrame, path: str) -> None:
     (
         clustered(out, "sheet", "row_no", "image_order").sortWithinPartitions("sheet", "row_no", "image_order")
         .drop("row_no", "image_order")
-        .write.mode("overwrite").partitionBy("sheet")
+        .write.partitionBy("sheet")
         .option("header", "false").option("escape", '"').option("quoteAll", "false")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", "")
@@ -116,7 +84,7 @@ def write_import_sheets(rows: DataFrame, path: str) -> None:
 
 def export_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Dump a frame for inspection as Parquet or as CSV with a header (values kept exactly)."""
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if fmt == "csv":
         (
             writer.option("header", "true").option("escape", '"').option("emptyValue", "")

@@ -4,11 +4,13 @@ import csv
 import hashlib
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from easel.sinks.files import stage_batches
 from easel.plans import jobs, publish
-from easel.sinks.writers import write_index
+from easel.sinks.writers import export_snapshot, refreshed_index, write_index, write_snapshot
 from easel.sources.sheets import read_sheet_csv, read_tag_csv
 from easel.sources.tables import read_table
 
@@ -32,12 +34,13 @@ def test_sheet_csv_keeps_order_newlines_and_cyrillic(spark, scratch):
 def test_index_refresh_replaces_only_chosen_roots(spark, scratch):
     schema = "rootfolder string, foldername string, folderid string, filename string, fileid string"
     index = spark.createDataFrame([("A", "1", "d", "a", "1"), ("B #1", "1", "d", "b", "2"), ("0609", "1", "d", "c", "3")], schema)
-    path = os.path.join(scratch, "index")
-    write_index(index, path, None)
+    index = write_index(index, os.path.join(scratch, "index"))
     roots = spark.createDataFrame([("A",), ("B #1",)], "name string")
     fresh = spark.createDataFrame([("A", "2", "e", "z", "9")], schema)
-    once = sorted(tuple(r) for r in write_index(fresh, path, roots).collect())
-    twice = sorted(tuple(r) for r in write_index(fresh, path, roots).collect())
+    new = write_index(refreshed_index(index, fresh, roots), os.path.join(scratch, "once"))
+    once = sorted(tuple(r) for r in new.collect())
+    new = write_index(refreshed_index(new, fresh, roots), os.path.join(scratch, "twice"))
+    twice = sorted(tuple(r) for r in new.collect())
     expect = [("0609", "1", "d", "c", "3"), ("A", "2", "e", "z", "9")]
     assert once == expect and twice == expect
 
@@ -76,6 +79,30 @@ def test_full_sync_resumes(spark, sf001, scratch):
     assert upserted.where(F.col("id").isNull()).count() == sum(1 for r in rows if r[1] == "create")
 
 
+def test_full_sync_goes_on_after_a_step_was_cut_off(spark, sf001, scratch):
+    whole = sorted(tuple(r) for r in publish.full_sync(spark, sf001).collect())
+    left = os.path.join(scratch, "product_frame", "part-0.parquet")
+    os.makedirs(os.path.dirname(left))
+    with open(left, "w") as f:  # made up: what a stopped write may leave
+        f.write("half a file")
+    assert sorted(tuple(r) for r in publish.full_sync(spark, sf001, output=scratch).collect()) == whole
+    with open(left) as f:
+        assert f.read() == "half a file"
+    images = spark.read.parquet(os.path.join(scratch, "store_images"))
+    assert sorted(map(str, images.collect())) == sorted(map(str, jobs.image_replace(spark, sf001).collect()))
+
+
+def test_writers_leave_existing_folders_alone(spark, scratch):
+    kept = os.path.join(scratch, "notes.txt")
+    with open(kept, "w") as f:
+        f.write("mine")
+    rows = spark.range(3)
+    for write in (write_snapshot, export_snapshot):
+        with pytest.raises(AnalysisException):
+            write(rows, scratch)
+    assert os.listdir(scratch) == ["notes.txt"]
+
+
 def test_import_sheet_csv_round_trip(spark, sf001, scratch):
     from easel.operators.export import import_header
     from easel.plans import jobs
@@ -107,7 +134,6 @@ def test_csv_sheets_bind_by_header(spark, scratch):
 
 
 def test_snapshot_readers_return_keys_of_written_snapshots(spark, scratch):
-    from easel.sinks.writers import write_snapshot
     from easel.sources.tables import SCHEMAS, read_collections, read_store_products
     products = spark.createDataFrame(
         [(7, "a-b", "A B", "", "Oil", "x", "V", "10", None), (3, "картина", "Картина", None, "", "", "V", "", None)],
@@ -124,7 +150,6 @@ def test_snapshot_readers_return_keys_of_written_snapshots(spark, scratch):
 
 
 def test_csv_snapshot_export_keeps_values_exactly(spark, scratch):
-    from easel.sinks.writers import export_snapshot
     values = ['say "hi"', "two\nlines", "  padded  ", "", "Лист 1", "a,b"]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, value string")
     out = os.path.join(scratch, "dump")
