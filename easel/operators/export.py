@@ -59,19 +59,17 @@ def image_rows(products: DataFrame, listing: DataFrame, key: str = "number", rep
     images = listing.select(
         F.col("rootfolder").alias("sheet"), F.col("foldername").alias(key), "filename", "fileid"
     )
-    joined = products.join(images, ["sheet", key], "left")
-    numbered = rank_within(joined.where(F.col("fileid").isNotNull()), ["sheet", "handle"], ["filename", "fileid"], "_pos")
-    bare = joined.where(F.col("fileid").isNull()).withColumn("_pos", F.lit(None).cast("long"))
-    rows = numbered.unionByName(bare)
-    later = F.col("_pos") > 1
-    blank_later = {
-        c: F.when(later, F.lit("")).otherwise(F.col(c))
-        for c in ("title", "body", "vendor", "type", "tags", "price")
-    }
+    # Images are numbered with their products' keys alone; texts join the first image only.
+    matched = products.select("sheet", key, "row_no", "handle").join(images, ["sheet", key]).drop(key)
+    numbered = rank_within(matched, ["sheet", "handle"], ["filename", "fileid"], "_pos")
+    first = numbered.where("_pos = 1").select("sheet", "handle", "filename", "_pos")
+    later = numbered.where("_pos > 1").withColumns(
+        {c: F.lit("") for c in ("title", "body", "vendor", "type", "tags", "price")}
+    )
     if not repeat_handle:
-        blank_later["handle"] = F.when(later, F.lit("")).otherwise(F.col("handle"))
+        later = later.withColumn("handle", F.lit(""))
+    rows = products.join(first, ["sheet", "handle"], "left").unionByName(later.drop("fileid"), allowMissingColumns=True)
     return rows.withColumns({
-        **blank_later,
         "image_src": F.coalesce("filename", F.lit("")),
         "image_position": F.coalesce(F.col("_pos").cast("string"), F.lit("")),
         "image_order": F.coalesce("_pos", F.lit(1)),
