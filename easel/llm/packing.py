@@ -44,7 +44,7 @@ def _byte_of_character() -> dict[str, int]:
 class ByteTokenizer:
     """The ids of a byte-level BPE vocabulary; ``path`` names a ``tokenizers`` JSON file.
 
-    Strings of special tokens are ordinary text.
+    The strings of the file's added tokens get those tokens' ids wherever they stand in a text.
     """
 
     def __init__(self, path: str):
@@ -52,7 +52,10 @@ class ByteTokenizer:
 
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        added = spec.get("added_tokens", [])
+        if any(t.get(k) for t in added for k in ("single_word", "lstrip", "rstrip")):
+            raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+        special = {t["content"]: t["id"] for t in added}
         byte = _byte_of_character()
         vocab = {t: i for t, i in spec["model"]["vocab"].items() if t not in special}
         merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
@@ -60,14 +63,14 @@ class ByteTokenizer:
             raise ValueError(f"{path}: merges are not in the order of their ids")
         ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items()}
         self._encoding = tiktoken.Encoding(
-            "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
-        self.ends_sentence = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.ends_sentence = np.zeros(max([*ranks.values(), *special.values()]) + 1, dtype=bool)
         self.ends_sentence[[i for t, i in ranks.items() if t[-1:] in (b".", b"!", b"?", b"\n")]] = True
 
     def ids(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
 
 _tokenizers: dict[str, ByteTokenizer] = {}

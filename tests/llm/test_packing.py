@@ -8,7 +8,7 @@ import pytest
 from easel.llm.packing import choose_cuts, pack_documents
 
 # Texts made up for the tests.
-TEXTS = ["One short line.", "", None, "  two  spaces\n\n and <|endoftext|> as text", "Words and words. " * 900, "x" * 5000]
+TEXTS = ["One short line.", "", None, "  two  spaces\n\n and <|endoftext|> as text", "<|endoftext|><|endoftext|>  \n\n<|endoftext|>x.", "Words and words. " * 900, "x" * 5000]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def test_every_id_lies_in_one_piece(spark, path):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
+    assert 50256 in plain.encode(TEXTS[3], add_special_tokens=False).ids
     rows = [(k, t, "extra") for k, t in enumerate(TEXTS)] + [(None, "no key", "extra")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length string").coalesce(1)
     got = pack_documents(docs, path, limit=256).toPandas()
