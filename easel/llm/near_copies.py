@@ -7,6 +7,10 @@ those next to it, which share the longest prefixes, so that crowded branches are
 sparse ones shallow. In a family made from one original, copies may be close to that original
 only; so each is compared with the branch's hub as well, the member that most others share branches
 with. Sketches drop pairs that are clearly apart; the rest are confirmed on their full sets.
+
+Most families are whole after that. Where a crowded branch still holds several groups, all its members
+of different groups are compared on their full sets, in parts of bounded size, so that families whose
+members are each similar to a few others only are found as well.
 """
 
 from __future__ import annotations
@@ -30,6 +34,11 @@ VALUES = TREES * LEAST_DEPTH
 NEIGHBOURS = 6
 #: Pairs whose sketches agree in fewer places than the threshold less this are clearly apart.
 SKETCH_SLACK = 0.14
+#: Members, and shingles, on each side of a part in which all members of a branch are compared.
+PART_MEMBERS = 1024
+PART_SHINGLES = 1 << 20
+#: Shingles that one matrix product counts.
+PRODUCT_SHINGLES = 4096
 
 
 def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
@@ -83,9 +92,12 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
-def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` of documents worth comparing; ``signed`` has distinct sets, one per ``doc_id``."""
-    size, width = 2 * VALUES, 2 * LEAST_DEPTH
+def shared_branches(signed: DataFrame) -> DataFrame:
+    """Per document and tree: ``branch, doc_id, rest, _n``, for branches with ``_n`` > 1 members.
+
+    ``signed`` has distinct sets, one per ``doc_id``; ``rest`` is the document's place in the branch.
+    """
+    width = 2 * LEAST_DEPTH
     twice = F.concat("signature", "signature")
     trees = [
         F.struct(
@@ -96,13 +108,17 @@ def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
     ]
     places = signed.select("doc_id", F.inline(F.array(*trees)))
     crowded = places.groupBy("branch").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    places = cut_lineage(places.join(crowded, "branch"))
+    return cut_lineage(places.join(crowded, "branch"))
+
+
+def candidate_pairs(signed: DataFrame, places: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a < b`` of documents next to each other in ``places``, or one of them a branch's hub."""
     # The low byte of each value is sketch enough to tell clearly different documents.
     sketches = (
         places.groupBy("doc_id").agg(F.sum("_n").alias("_company"))
         .join(signed.select("doc_id", "signature"), "doc_id")
     )
-    placed = places.drop("_n").join(sketches, "doc_id")
+    placed = places.join(sketches, "doc_id")
     hubs = placed.groupBy("branch").agg(
         F.max(F.struct("_company", (-F.col("doc_id")).alias("_id"), "signature")).alias("_hub")
     ).select("branch", (-F.col("_hub._id")).alias("hub"), F.col("_hub.signature").alias("hub_signature"))
@@ -130,16 +146,19 @@ def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
             pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
+    # Only crowded branches may be cut between tasks.
+    crowded = F.col("_n") > NEIGHBOURS + 1
     return (
         placed.join(hubs, "branch")
-        .repartitionByRange("branch", "rest", "doc_id").sortWithinPartitions("branch", "rest", "doc_id")
+        .repartitionByRange("branch", F.when(crowded, F.col("rest")), F.when(crowded, F.col("doc_id")))
+        .sortWithinPartitions("branch", "rest", "doc_id")
         .select("branch", "doc_id", "hub", "signature", "hub_signature")
         .mapInArrow(compare, "a long, b long").distinct()
     )
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough."""
+def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``doc_id, shingles`` of the documents in ``ids``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,11 +169,15 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, threshold: fl
                     names=["doc_id", "shingles"],
                 )
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (
+    return (
         docs.selectExpr("cast(doc_id as bigint) doc_id", "cast(text as string) text").join(ids, "doc_id", "left_semi")
         .mapInArrow(collect, "doc_id long, shingles array<long>")
     )
+
+
+def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The ``pairs`` whose full shingle sets are similar enough."""
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
     both = F.size(F.array_intersect("_a", "_b"))
     percent = round(100 * threshold)
     return (
@@ -164,14 +187,88 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, threshold: fl
     )
 
 
-def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+def _common(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of the ``left`` sets has in common with each of the ``right`` ones."""
+    owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
+    _, shingle, n = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = n[shingle] > 1
+    owner, shingle = owner[shared], (np.cumsum(n > 1) - 1)[shingle[shared]]
+    order = np.argsort(shingle, kind="stable")
+    owner, shingle = owner[order], shingle[order]
+    both = np.zeros((len(left), len(right)), dtype=np.int64)
+    for first in range(0, int((n > 1).sum()), PRODUCT_SHINGLES):
+        a, b = np.searchsorted(shingle, [first, first + PRODUCT_SHINGLES])
+        has = np.zeros((len(sets), PRODUCT_SHINGLES), dtype=np.float32)
+        has[owner[a:b], shingle[a:b] - first] = 1
+        both += (has[left] @ has[right].T).astype(np.int64)
+    return both
+
+
+def links_between_groups(
+    docs: DataFrame, places: DataFrame, grouped: DataFrame, words: int, threshold: float, part_members: int
+) -> DataFrame:
+    """Pairs ``a < b`` of groups with similar members in one crowded branch of ``places``.
+
+    ``grouped`` has ``doc_id, n_shingles, group``. The members outside a branch's largest group are
+    compared with all its members. Both sides are cut into parts, and each pair of parts is a task's work.
+    """
+    members = (
+        places.where(F.col("_n") > NEIGHBOURS + 1).select("branch", "doc_id")
+        .join(grouped.select("doc_id", "n_shingles", "group"), "doc_id")
+    )
+    sizes = members.groupBy("branch", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles")
+    )
+
+    def parts(n: F.Column, shingles: F.Column) -> F.Column:
+        return F.ceil(F.greatest(n / part_members, shingles / PART_SHINGLES)).cast("int")
+
+    largest = F.max(F.struct("n", "shingles", "group"))
+    n, shingles = F.sum("n"), F.sum("shingles")
+    unsettled = sizes.groupBy("branch").agg(
+        largest["group"].alias("largest"), F.count(F.lit(1)).alias("groups"), parts(n, shingles).alias("parts"),
+        parts(n - largest["n"], shingles - largest["shingles"]).alias("other_parts"),
+    ).where("groups > 1")
+    outside = F.col("group") != F.col("largest")
+    # A document outside the largest group stands in one row and one column of the grid of parts, others in a column.
+    row = F.when(outside, F.pmod(F.xxhash64("doc_id"), "other_parts").cast("int"))
+    column = F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int")
+    in_column = F.transform(F.sequence(F.lit(0), F.col("other_parts") - 1), lambda k: F.struct(k.alias("i"), F.col("column").alias("j")))
+    in_row = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.col("row").alias("i"), k.alias("j")))
+    dealt = cut_lineage(
+        members.join(unsettled, "branch").withColumn("row", row).withColumn("column", column)
+        .select("branch", "doc_id", "group", "row", "column", F.inline(
+            F.when(F.col("row").isNull(), in_column).otherwise(F.array_union(in_column, in_row))
+        ))
+    )
+    percent = round(100 * threshold)
+
+    def compare(part: pa.Table) -> pa.Table:
+        part = part.combine_chunks()
+        i, j, rows, columns, group = (part[c].to_numpy() for c in ("i", "j", "row", "column", "group"))
+        left, right = np.flatnonzero(rows == i), np.flatnonzero(columns == j)
+        sets = part["shingles"].chunk(0)
+        both, size = _common(sets, left, right), np.diff(sets.offsets.to_numpy())
+        near = 100 * both >= percent * (size[left][:, None] + size[right] - both)
+        at, to = np.nonzero(near & (group[left][:, None] != group[right]))
+        a, b = group[left[at]], group[right[to]]
+        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    sets = _sets_of(docs, dealt.select("doc_id").distinct(), words)
+    return dealt.join(sets, "doc_id").groupBy("branch", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def near_copies(
+    docs: DataFrame, words: int = 5, threshold: float = 0.8, part_members: int = PART_MEMBERS
+) -> DataFrame:
     """Group ``docs`` (``doc_id, text``) into near copies.
 
     A text's set holds its distinct runs of ``words`` words, with A to Z in lower case; a shorter
     text is one shingle, and one without words has none and is linked with nothing. Texts are linked
     from a Jaccard similarity of ``threshold`` (a whole percent) on. Returns ``doc_id, n_shingles,
     component_id, kept``: the smallest ``doc_id`` reachable by links, and whether it is the row's
-    own. Null texts count as empty, rows without ``doc_id`` are linked with nothing and kept, rows
+    own. Crowded branches are compared in parts of about ``part_members`` documents. Null texts count as empty, rows without ``doc_id`` are linked with nothing and kept, rows
     that repeat an id and set stay as they are, and other columns are ignored.
     """
     signed = cut_lineage(signatures(docs, words))
@@ -180,10 +277,16 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> Data
     distinct = cut_lineage(
         own.groupBy("set_hash", "n_shingles").agg(first).select("set_hash", "n_shingles", "_first.*")
     )
-    pairs = cut_lineage(candidate_pairs(distinct, threshold))
+    places = shared_branches(distinct)
+    pairs = cut_lineage(candidate_pairs(distinct, places, threshold))
     groups = connected_components(confirmed_links(docs, pairs, words, threshold))
-    classes = distinct.join(groups, distinct["doc_id"] == groups["node"], "left").select(
-        "set_hash", "n_shingles", F.coalesce("component", "doc_id").alias("_group")
+    grouped = cut_lineage(
+        distinct.join(groups, distinct["doc_id"] == groups["node"], "left")
+        .select("set_hash", "n_shingles", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    )
+    merged = connected_components(links_between_groups(docs, places, grouped, words, threshold, part_members))
+    classes = grouped.join(merged, grouped["group"] == merged["node"], "left").select(
+        "set_hash", "n_shingles", F.coalesce("component", "group").alias("_group")
     )
     group = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("_group")).otherwise(F.col("doc_id"))
     return (

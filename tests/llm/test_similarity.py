@@ -42,6 +42,19 @@ def test_near_copies(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(group.values())) + 1
 
 
+def test_near_copies_in_families_just_under_the_threshold(spark):
+    rows = []
+    for k in range(600):  # strangers have 168 of 200 shingles in common, the two of a pair 170 of 198
+        pair = [f"pair{k // 2}-{i}" for i in range(2)]
+        rows.append((k, " ".join([f"w{i}" for i in range(170)] + pair + [f"own{k}-{i}" for i in range(14)])))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in (text.split() for _, text in rows)]
+    assert len(sets[0] & sets[2]) / len(sets[0] | sets[2]) < 0.85 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for part in (1024, 100):
+        got = near_copies(docs, words=3, threshold=0.85, part_members=part).collect()
+        assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k in range(600)}
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(k, rng.standard_normal(16).tolist(), k % 2) for k in range(60)]
