@@ -33,7 +33,7 @@ VALUES = TREES * LEAST_DEPTH
 #: Following neighbours in a tree's order that a document is compared with.
 NEIGHBOURS = 6
 #: Pairs whose sketches agree in fewer places than the threshold less this are clearly apart.
-SKETCH_SLACK = 0.14
+SKETCH_SLACK = 0.22
 #: Members, and shingles, on each side of a part in which all members of a branch are compared.
 PART_MEMBERS = 1024
 PART_SHINGLES = 1 << 20

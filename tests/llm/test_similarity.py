@@ -1,11 +1,12 @@
 """Near copies, vectors and fingerprints against comparisons of all pairs; the rows are made up."""
 
 import random
+from math import ceil, comb
 
 import numpy as np
 
 from easel.llm.fingerprints import near_fingerprints, simhash
-from easel.llm.near_copies import near_copies, without_near_copies
+from easel.llm.near_copies import LEAST_DEPTH, SKETCH_SLACK, TREES, VALUES, near_copies, without_near_copies
 from easel.llm.near_vectors import near_vectors
 
 
@@ -55,6 +56,13 @@ def test_near_copies_in_families_just_under_the_threshold(spark):
         assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k in range(600)}
 
 
+def test_sketches_drop_far_fewer_links_than_the_trees():
+    for p in (0.8, 0.85):
+        least = ceil((p - SKETCH_SLACK) * VALUES)
+        dropped = sum(comb(VALUES, k) * p**k * (1 - p) ** (VALUES - k) for k in range(least))
+        assert dropped < (1 - p**LEAST_DEPTH) ** TREES / 10
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     rows = [(k, rng.standard_normal(16).tolist(), k % 2) for k in range(60)]
