@@ -28,8 +28,8 @@ WIDTH_PERCENTILE = 0.9
 #: A segment is closed once it has so many ids, and a file after so many segments (about 64 MB).
 SEGMENT_IDS = 1 << 20
 SEGMENTS_PER_FILE = 32
-#: Pieces of text whose ids a Python process remembers, about 200 MB; longer pieces are not kept.
-KNOWN_PIECES = 1 << 20
+#: Pieces of text whose ids a Python process remembers, about 100 MB; longer pieces are not kept.
+KNOWN_PIECES = 1 << 19
 KNOWN_LENGTH = 64
 
 _MAGIC = b"PFOR"
@@ -161,30 +161,39 @@ _PIECE = re.compile(f"(?:{_LETTERS}|{_MARKS})(?:{_GLUE}(?:{_LETTERS}|{_MARKS})?)
 
 
 class WordTokenizer(dict):
-    """The ids of a vocabulary whose tokens end with words and leave out white space.
+    """The ids of a vocabulary of lower-case tokens that end with words and leave out white space.
 
-    Such a vocabulary never joins letters to the marks beside them, so a text is cut there and at
-    spaces, and the ids of each different piece are asked for once and remembered.
+    Such a vocabulary never joins letters to the marks beside them, so a text is cut at spaces and then
+    there, and the ids of each different piece are asked for once and remembered.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._older: dict[str, bytes] = {}
         self._encode = Tokenizer.from_file(path).encode
         with open(path, encoding="utf-8") as f:
             self._added = [t["content"] for t in json.load(f).get("added_tokens", [])]
-        probe = "It's one line, (two) parts.\nAnd 3 more!"
+        probe = "It's one LINE, (two) parts.\nAnd 3 more!"
         if self.ids(probe) != self._whole(probe):
             raise ValueError(f"{path}: the ids of words depend on the text around them")
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self._encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._whole(piece)
+        if (ids := self._older.get(piece)) is not None:
+            pass
+        elif piece.isascii() and (lower := piece.lower()) != piece:
+            ids = self[lower]
+        else:
+            parts = _PIECE.findall(piece)
+            ids = self._whole(piece) if len(parts) == 1 else b"".join(map(self.__getitem__, parts))
         if len(piece) <= KNOWN_LENGTH:
             if len(self) >= KNOWN_PIECES:
+                self._older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -193,7 +202,7 @@ class WordTokenizer(dict):
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
         if any(t in text for t in self._added):
             return self._whole(text)
-        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
