@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from easel.llm.textarrays import Texts, mix, text_slices
@@ -85,29 +85,22 @@ def gumbel_noise(keys: np.ndarray, seed: int) -> np.ndarray:
     return -np.log(-np.log((bits.astype(np.float64) + 0.5) / (1 << 53)))
 
 
-def score_documents(docs: DataFrame, ratio: np.ndarray, seed: int = 0, above: float | None = None) -> DataFrame:
-    """``docs`` with ``log_weight`` and ``draw``, the weight with its Gumbel noise.
+def document_scores(docs: DataFrame, ratio: np.ndarray, seed: int = 0) -> Column:
+    """For each row of ``docs``, a struct of ``log_weight`` and of ``draw``, the weight with its Gumbel noise.
 
-    With ``above``, only rows whose draw is at least that stay. A null or empty text weighs 0, a
-    null ``doc_id`` draws as 0 would, and rows that repeat share one draw.
+    Only ``doc_id`` and ``text`` go to Python and only the two numbers come back, so texts are not copied.
+    A null or empty text weighs 0, a null ``doc_id`` draws as 0 would, and rows that repeat share one draw.
     """
     held = docs.sparkSession.sparkContext.broadcast(ratio)
-    columns = [c for c in docs.columns if c not in ("log_weight", "draw")]
-    key, text = columns.index("doc_id"), columns.index("text")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            weights = np.concatenate([_weights(t, held.value) for t in text_slices(batch.column(text))] or [[]])
-            ids = batch.column(key).fill_null(0).to_numpy(zero_copy_only=False)
-            draws = weights + gumbel_noise(ids, seed)
-            out = pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(weights, pa.float64()), pa.array(draws, pa.float64())],
-                names=[*columns, "log_weight", "draw"],
-            )
-            yield out if above is None else out.filter(pa.array(draws >= above))
+    @F.arrow_udf("log_weight double, draw double")
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for keys, texts in batches:
+            weights = np.concatenate([_weights(t, held.value) for t in text_slices(texts)] or [[]])
+            draws = weights + gumbel_noise(keys.fill_null(0).to_numpy(zero_copy_only=False), seed)
+            yield pa.StructArray.from_arrays([pa.array(weights, pa.float64()), pa.array(draws, pa.float64())], names=["log_weight", "draw"])
 
-    schema = docs.select(*columns).schema.add("log_weight", "double").add("draw", "double")
-    return docs.select(*columns).mapInArrow(score, schema)
+    return score(docs["doc_id"].cast("long"), docs["text"].cast("string"))
 
 
 def best_cut(draws: np.ndarray, good: np.ndarray) -> float:
@@ -130,18 +123,23 @@ def fit_selection(docs: DataFrame, labels: DataFrame, seed: int = 0) -> tuple[np
     )
     ratio = fit_log_ratio(docs, sample.where("_good"))
     known = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    scored = score_documents(known, ratio, seed).select("draw", "_good").toPandas()
+    scored = known.select(document_scores(known, ratio, seed)["draw"].alias("draw"), "_good").toPandas()
     return ratio, best_cut(scored.draw.to_numpy(), scored._good.to_numpy(dtype=bool))
 
 
 def select_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` that the resampling draws, with all their columns."""
+    """The rows of ``docs`` that the resampling draws, with all their columns.
+
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good texts and 0 for bad ones; without any, all rows
+    stay. Rows that repeat stay or go together, and an empty or null text is judged by its draw like any.
+    """
     ratio, cut = fit_selection(docs, labels, seed)
-    return score_documents(docs, ratio, seed, above=cut).select(*docs.columns)
+    return docs.where(document_scores(docs, ratio, seed)["draw"] >= cut)
 
 
 def quality_selection(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's importance weight, its draw, and whether it is kept."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     ratio, cut = fit_selection(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return score_documents(docs, ratio).select("doc_id", "log_weight", "draw", (F.col("draw") >= cut).alias("kept"))
+    scored = docs.select("doc_id", document_scores(docs, ratio).alias("_score"))
+    return scored.select("doc_id", "_score.log_weight", "_score.draw", (F.col("_score.draw") >= cut).alias("kept"))

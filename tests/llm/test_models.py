@@ -45,7 +45,10 @@ def test_quality(spark, tables):
     kept = {r.doc_id for r in quality_selection(spark, tables).where("kept").collect()}
     assert kept - {900, 901} == {k for k in range(400) if k % 5 > 0}
     docs, labels = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("documents", "labels"))
-    assert {r.doc_id for r in select_documents(docs, labels).collect()} == kept
+    docs = docs.selectExpr("*", "'own' draw", "'own' log_weight", "doc_id score")
+    rows = select_documents(docs, labels).collect()
+    assert {r.doc_id for r in rows} == kept and {(r.draw, r.log_weight, r.doc_id - r.score) for r in rows} == {("own", "own", 0)}
+    assert select_documents(docs, labels.limit(0)).count() == docs.count()
 
 
 def test_toxicity_on_held_out_texts(spark, tables):
