@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from easel.functions.text import transliterate
 from easel.operators.sequence import rank_within
-from easel.operators.tree import distinct_nodes, lot_folder_photo_counts
+from easel.operators.tree import distinct_nodes
 from easel.sources.tables import STORE_COLUMNS
 
 UPDATE_FIELDS = {"body_html": "body", "product_type": "type", "tags": "tags", "vendor": "vendor", "price": "price"}
@@ -40,16 +40,14 @@ def _store_ids(store_products: DataFrame) -> DataFrame:
     return store_products.groupBy("handle").agg(F.max("id").alias("store_id"))
 
 
-def sync_plan(
-    products: DataFrame, nodes: DataFrame, store_products: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
+def sync_plan(products: DataFrame, folders: DataFrame, store_products: DataFrame) -> DataFrame:
     """Per product: ``create`` or ``update`` (with the store id), tags, price and photo count.
 
-    Photos are the distinct files in a folder named like the lot number inside a folder named
-    like the sheet, compared exactly. Both lookups are unique per key, so every product keeps
-    exactly one row; ``keep`` names further product columns to carry through.
+    ``folders`` counts the files of each lot folder (``rootfolder, foldername, files``) as the image listing
+    has them, so the photos are those that the product's images are taken from. Both lookups are unique per
+    key, so every product keeps exactly one row.
     """
-    photos = lot_folder_photo_counts(nodes)
+    photos = folders.select(F.col("rootfolder").alias("sheet"), F.col("foldername").alias("number"), F.col("files").alias("photos"))
     return (
         products.join(photos, ["sheet", "number"], "left")
         .join(_store_ids(store_products), "handle", "left")
@@ -58,7 +56,6 @@ def sync_plan(
             F.when(F.col("store_id").isNotNull(), F.lit("update")).otherwise(F.lit("create")).alias("action"),
             "store_id", "tags", "price",
             F.coalesce("photos", F.lit(0)).cast("long").alias("photos"),
-            *keep,
         )
     )
 

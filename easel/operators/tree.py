@@ -25,6 +25,11 @@ def distinct_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.dropDuplicates(["id"])
 
 
+def stored_nodes(nodes: DataFrame, *columns: str) -> DataFrame:
+    """One row per node id with ``columns`` (default: all), stored so that every later step reads it as it is."""
+    return cut_lineage(distinct_nodes(nodes.select(*columns) if columns else nodes))
+
+
 def as_names(names_or_frame, like: DataFrame) -> DataFrame:
     """A one-column ``name`` frame from a list of names or a frame that has a ``name`` column."""
     if isinstance(names_or_frame, DataFrame):
@@ -49,8 +54,11 @@ def top_level_names(nodes: DataFrame, top: str = TOP_FOLDER) -> DataFrame:
 def resolve_root(nodes: DataFrame, names: DataFrame | Iterable[str]) -> DataFrame:
     """For each requested name equal to some folder's name: the greatest such folder id and the
     number of such folders. Files never match; unknown names give no row."""
-    wanted = as_names(names, nodes)
-    folders = distinct_nodes(nodes).where(F.col("is_folder")).select("id", "name")
+    return _folders_named(distinct_nodes(nodes), as_names(names, nodes))
+
+
+def _folders_named(unique: DataFrame, wanted: DataFrame) -> DataFrame:
+    folders = unique.where(F.col("is_folder")).select("id", "name")
     return folders.join(wanted, "name", "left_semi").groupBy("name").agg(
         F.max("id").alias("id"), F.count(F.lit(1)).alias("matches")
     )
@@ -115,9 +123,9 @@ def image_listing(nodes: DataFrame, roots: DataFrame | Iterable[str] | None = No
     Files are not filtered by extension; empty folders give nothing. Default roots: every
     folder directly under the top folder.
     """
-    unique = distinct_nodes(nodes)
+    unique = stored_nodes(nodes, "id", "parent_id", "name", "is_folder")
     names = top_level_names(unique) if roots is None else as_names(roots, nodes)
-    chosen = resolve_root(unique, names).select(F.col("id").alias("seed_id"), F.col("name").alias("seed_name"))
+    chosen = _folders_named(unique, names).select(F.col("id").alias("seed_id"), F.col("name").alias("seed_name"))
     below = descendants(unique, chosen)
     return below.where(~F.col("is_folder") & (F.col("parent_depth") >= 1)).select(
         F.col("seed_name").alias("rootfolder"),
@@ -130,7 +138,7 @@ def image_listing(nodes: DataFrame, roots: DataFrame | Iterable[str] | None = No
 
 def folder_paths(nodes: DataFrame) -> DataFrame:
     """Full path of every node whose parent chain reaches a top folder (a node with no parent)."""
-    unique = distinct_nodes(nodes)
+    unique = stored_nodes(nodes, "id", "parent_id", "name", "is_folder")
     tops = unique.where(F.col("parent_id").isNull())
     seeds = tops.select(F.col("id").alias("seed_id"), F.col("name").alias("seed_name"))
     below = descendants(unique, seeds).select(
@@ -151,7 +159,7 @@ def _root_seeds(unique: DataFrame, top: str) -> DataFrame:
 
 def root_sizes(nodes: DataFrame, top: str = TOP_FOLDER) -> DataFrame:
     """Files, sub-folders and bytes at any depth below each folder directly under the top folder."""
-    unique = distinct_nodes(nodes)
+    unique = stored_nodes(nodes)
     seeds = _root_seeds(unique, top)
     below = descendants(unique, seeds.drop("modified_at"))
     sizes = below.groupBy("seed_id").agg(
@@ -169,7 +177,7 @@ def changed_roots(nodes: DataFrame, since: Column | str, top: str = TOP_FOLDER)
     """Roots (folders directly under the top folder) with any node, the root itself included,
     modified strictly after ``since``: the number of such nodes and the latest change."""
     since_col = F.lit(since).cast("timestamp") if isinstance(since, str) else since
-    unique = distinct_nodes(nodes)
+    unique = stored_nodes(nodes)
     seeds = _root_seeds(unique, top)
     below = descendants(unique, seeds.drop("modified_at")).select("seed_id", "seed_name", "id", "modified_at")
     selves = seeds.select("seed_id", "seed_name", F.col("seed_id").alias("id"), "modified_at")
@@ -190,25 +198,3 @@ def duplicate_folder_names(nodes: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("folders"), F.max("id").alias("kept_id"))
         .where(F.col("folders") >= 2)
     )
-
-
-def lot_folder_photo_counts(nodes: DataFrame) -> DataFrame:
-    """Distinct files per (grandparent folder name, parent folder name), the exact-name photo
-    count a lot gets from the folder named like its number inside a folder named like its sheet.
-
-    Files are counted per parent folder first (a partial aggregation), so only one row per
-    folder reaches the joins with folder names, however many photos a folder holds."""
-    unique = distinct_nodes(nodes)
-    folders = unique.where(F.col("is_folder")).select("id", "parent_id", "name")
-    per_folder = (
-        unique.where(~F.col("is_folder"))
-        .groupBy(F.col("parent_id").alias("lot_id"))
-        .agg(F.count(F.lit(1)).alias("files"))
-    )
-    lots = folders.select(F.col("id").alias("lot_id"), F.col("parent_id").alias("root_id"), F.col("name").alias("number"))
-    roots = folders.select(F.col("id").alias("root_id"), F.col("name").alias("sheet"))
-    return (
-        per_folder.join(lots, "lot_id").join(roots, "root_id")
-        .groupBy("sheet", "number")
-        .agg(F.sum("files").alias("photos"))
-    )

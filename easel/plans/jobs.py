@@ -350,28 +350,18 @@ def store_handle_index(spark: SparkSession, tables: str) -> DataFrame:
 
 def sync_plan(spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR) -> DataFrame:
     """Create-or-update plan of every product."""
-    return sync.sync_plan(_products(spark, tables, vendor), _t(spark, tables, "folder_nodes"), _t(spark, tables, "store_products"))
+    folders = images.image_folders(_listing(spark, tables))
+    return sync.sync_plan(_products(spark, tables, vendor), folders, _t(spark, tables, "store_products"))
 
 
 def sync_summary_by_sheet(spark: SparkSession, tables: str) -> DataFrame:
     """One status line per sheet.
 
-    The product frame is built once: each product is flagged with its plan action and with
-    whether any lot folder of the listing matches it, and all product counts come from one
-    aggregation per sheet (partial aggregation first, so a huge sheet is never one task).
+    All counts of products come from the plan in one aggregation per sheet (partial aggregation first,
+    so a huge sheet is never one task).
     """
     inv = _t(spark, tables, "lot_rows")
-    prods = products.product_frame(inv, _t(spark, tables, "tag_rows"))
-    folders = (
-        _listing(spark, tables)
-        .select(F.col("rootfolder").alias("sheet"), F.col("foldername").alias("number"))
-        .distinct()
-        .withColumn("has_images", F.lit(True))
-    )
-    flagged = prods.join(folders, ["sheet", "number"], "left")
-    plan = sync.sync_plan(
-        flagged, _t(spark, tables, "folder_nodes"), _t(spark, tables, "store_products"), keep=["has_images"]
-    )
+    plan = sync_plan(spark, tables)
     one = F.lit(1)
     parts = [
         inv.groupBy("sheet").agg(F.count(one).alias("rows")),
@@ -380,7 +370,7 @@ def sync_summary_by_sheet(spark: SparkSession, tables: str) -> DataFrame:
             F.count(one).alias("accepted"),
             F.count(F.when(F.col("action") == "create", one)).alias("creates"),
             F.count(F.when(F.col("action") == "update", one)).alias("updates"),
-            F.count(F.when(F.col("has_images").isNull(), one)).alias("without_images"),
+            F.count(F.when(F.col("photos") == 0, one)).alias("without_images"),
             F.count(F.when(F.col("tags") == "", one)).alias("without_tags"),
         ),
     ]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from easel.operators import images, products, sync, tree
 from easel.operators.products import DEFAULT_VENDOR
-from easel.session import path_exists, run_folder, unused_path
+from easel.operators.sequence import broadcast_if_small
+from easel.session import cut_lineage, path_exists, run_folder, unused_path
 from easel.sinks.files import FolderStoreWriter, publish_images, publish_products, stage_batches
 from easel.sinks.writers import read_index, refreshed_index, write_index, write_snapshot
 from easel.sources.tables import read_table
@@ -48,6 +49,17 @@ def _with_small_batches(spark: SparkSession, action):
             spark.conf.set(key, old)
 
 
+def with_bytes(files: DataFrame, contents: DataFrame) -> DataFrame:
+    """``files`` with the ``content`` of their ``fileid``, null where there is none.
+
+    The files are stored and, if their bytes are few, sent to the contents, so that photos aren't shuffled.
+    """
+    files = cut_lineage(files)
+    found = contents.select("fileid", "content").join(broadcast_if_small(files), "fileid").select(*files.columns, "content")
+    absent = files.join(contents.select("fileid"), "fileid", "left_anti")
+    return found.unionByName(absent, allowMissingColumns=True)
+
+
 def stage_images(listing: DataFrame, contents: DataFrame, base: str, target: str, report: str) -> DataFrame:
     """Copy each listed image's bytes to ``base/target/rootfolder/foldername/filename`` and
     write the per-file report (``path, fileid, length, sha256``) to ``report``.
@@ -57,10 +69,7 @@ def stage_images(listing: DataFrame, contents: DataFrame, base: str, target: str
     """
     spark = listing.sparkSession
     paths = images.staged_paths(listing, target)
-    # An inner join lets Spark send a short listing to the bytes instead of the bytes to it.
-    rows = paths.join(contents.select("fileid", "content"), "fileid").select("path", "fileid", "content")
-    absent = paths.join(contents.select("fileid"), "fileid", "left_anti").select("path", "fileid")
-    rows = rows.unionByName(absent, allowMissingColumns=True)
+    rows = with_bytes(paths.select("path", "fileid"), contents)
     staged = rows.mapInPandas(
         stage_batches(base), "path string, fileid string, length long, sha256 string"
     )
@@ -99,9 +108,9 @@ def catalog_publish(
         unused_path(spark, f"{out}/product_outcomes"),
     )
     with_ids = sync.replacement_images(incoming, read_table(spark, tables, "folder_nodes"), with_fileid=True)
-    with_bytes = with_ids.join(read_table(spark, tables, "file_contents"), "fileid", "left")
+    photos = with_bytes(with_ids, read_table(spark, tables, "file_contents"))
     image_outcomes = _with_small_batches(spark, lambda: write_snapshot(
-        with_bytes.select("handle", "image_position", "filename", "content").mapInPandas(
+        photos.select("handle", "image_position", "filename", "content").mapInPandas(
             publish_images(writer), "handle string, image_position int, status string, error string"
         ),
         unused_path(spark, f"{out}/image_outcomes"),

@@ -224,12 +224,8 @@ SELECT name, 'root_without_sheet' FROM roots WHERE name NOT IN (SELECT name FROM
 STORE_HANDLE_INDEX = """
 SELECT handle, max(id) AS id, count(*) AS rows, count(DISTINCT id) AS ids FROM store_products GROUP BY handle
 """
-SYNC_PLAN = _with(LOT_CLASSES_CTE) + """
-, nodes AS (SELECT DISTINCT * FROM folder_nodes),
-photos AS (
-  SELECT g.name AS sheet, p.name AS number, count(DISTINCT f.id) AS photos
-  FROM nodes f JOIN nodes p ON f.parent_id = p.id AND p.is_folder JOIN nodes g ON p.parent_id = g.id AND g.is_folder
-  WHERE NOT f.is_folder GROUP BY 1, 2),
+SYNC_PLAN = _with(LOT_CLASSES_CTE, LISTING_CTE) + """
+, photos AS (SELECT rootfolder AS sheet, foldername AS number, count(*) AS photos FROM listing GROUP BY 1, 2),
 store AS (SELECT handle, max(id) AS id FROM store_products GROUP BY handle)
 SELECT pr.sheet, pr.handle, CASE WHEN s.id IS NULL THEN 'create' ELSE 'update' END AS action, s.id AS store_id,
        pr.tags, pr.price, coalesce(ph.photos, 0) AS photos
