@@ -94,3 +94,27 @@ def transliterate(text: Column | str) -> Column:
             singles_from += [ru, upper_ru]
             singles_to += [lat, upper_lat]
     return F.translate(out, "".join(singles_from), "".join(singles_to))
+
+
+def typed_price(price: Column | str) -> tuple[Column, Column]:
+    """An asking price as typed, read as an amount of money, and what is wrong where it can't be.
+
+    White space and one leading ``$`` don't count. The rest is up to 18 digits, and one or two more after a
+    point or comma. Anything else is ``unreadable``, and white space alone ``missing``; ``1,500`` could mean
+    two different amounts, so it is unreadable too.
+    """
+    bare = F.regexp_replace(F.coalesce(_text(price), F.lit("")), r"\p{IsWhite_Space}+", "")
+    number = F.regexp_replace(bare, r"\A\$", "")
+    readable = number.rlike(r"\A[0-9]{1,18}([.,][0-9]{1,2})?\z")
+    amount = F.when(readable, F.replace(number, F.lit(","), F.lit(".")).try_cast("decimal(20,2)"))
+    problem = F.when(bare == "", F.lit("missing")).when(~readable, F.lit("unreadable"))
+    return amount, problem
+
+
+def restored_label(description: Column, label: str) -> Column:
+    """``description`` with the first ``label`` that is typed in other letter case put into capitals.
+
+    Only a label that starts a word and is followed by a colon or hyphen counts; spaces may come before these.
+    """
+    first = rf"(?s)\A(.*?)(?<![\p{{L}}\p{{Nd}}])(?i:{label})(?= *[:-])"
+    return F.regexp_replace(description, first, "$1" + label)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from easel.functions.text import DEFAULT_HEADING, LABELS, body_html, description_field, slug
+from easel.functions.text import DEFAULT_HEADING, LABELS, body_html, description_field, restored_label, slug
 from easel.operators.sequence import broadcast_if_small, number_within
 from easel.operators.tags import genre_tags
 from easel.session import cut_lineage
@@ -97,6 +97,30 @@ def rejected_lots(inventory: DataFrame) -> DataFrame:
     return classify_lots(inventory).where(F.col("reasons").isNotNull()).select("sheet", "row_no", "reasons")
 
 
+def lot_repairs(inventory: DataFrame) -> DataFrame:
+    """Mended descriptions of rows that are rejected for missing labels: ``sheet, row_no, lot_description, missing``.
+
+    Labels typed in other letter case are put into capitals, and a missing title is taken from ``lot_title``.
+    ``missing`` has the labels that the seller must still add, '' where the row is whole again.
+    """
+    rejected = classify_lots(inventory).where(F.col("reasons") != PAST_LAST_TITLE)
+    text = F.coalesce("lot_description", F.lit(""))
+    for label in LABELS:
+        text = F.when(F.instr(text, label) == 0, restored_label(text, label)).otherwise(text)
+    mended = rejected.select("sheet", "row_no", "lot_title", text.alias("_text"))
+    untitled = (F.instr("_text", "TITLE") == 0) & _filled("lot_title")
+    line = F.concat(F.lit("TITLE: "), "lot_title", F.when(F.col("_text") != "", "\n").otherwise(""), "_text")
+    mended = mended.select("sheet", "row_no", F.when(untitled, line).otherwise(F.col("_text")).alias("lot_description"))
+    return mended.withColumn("missing", F.array_join(missing_labels(F.col("lot_description")), ","))
+
+
+def with_repairs(inventory: DataFrame, repairs: DataFrame) -> DataFrame:
+    """``inventory`` with the descriptions that ``lot_repairs`` mended."""
+    new = repairs.select("sheet", "row_no", F.col("lot_description").alias("_mended"))
+    text = F.coalesce("_mended", "lot_description").alias("lot_description")
+    return inventory.join(new, ["sheet", "row_no"], "left").select(*[text if c == "lot_description" else c for c in inventory.columns])
+
+
 def description_fields(inventory: DataFrame) -> DataFrame:
     """The five labelled fields of each non-null description."""
     return inventory.where(F.col("lot_description").isNotNull()).select(

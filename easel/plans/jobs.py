@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from easel.functions.text import DEFAULT_HEADING
+from easel.functions.text import DEFAULT_HEADING, typed_price
 from easel.operators import collections as coll
-from easel.operators import export, headers, images, products, sync, tags, tree
+from easel.operators import export, feed, headers, images, products, sync, tags, tree
 from easel.operators.products import DEFAULT_VENDOR
-from easel.session import run_folder
+from easel.session import cut_lineage, run_folder
 from easel.sinks.files import create_collections
 from easel.sinks.writers import refreshed_index, write_import_sheets, write_index, write_partitioned, write_snapshot
 from easel.sources.tables import read_table
@@ -70,6 +70,23 @@ def rejected_lots(spark: SparkSession, tables: str) -> DataFrame:
     return products.rejected_lots(_t(spark, tables, "lot_rows"))
 
 
+def lot_repairs(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Mended descriptions of rejected rows, and the labels they still lack.
+
+    The whole inventory with these descriptions is written to a new path, ``output``.
+    """
+    inventory = _t(spark, tables, "lot_rows")
+    repairs = cut_lineage(products.lot_repairs(inventory))
+    write_snapshot(products.with_repairs(inventory, repairs), output or run_folder(spark, "lot_rows"))
+    return repairs
+
+
+def price_amounts(spark: SparkSession, tables: str) -> DataFrame:
+    """Asking prices as amounts of money, and the prices that need correcting."""
+    amount, problem = typed_price("price")
+    return _products(spark, tables).select("sheet", "handle", "price", amount.alias("amount"), problem.alias("problem"))
+
+
 def tag_lookup(spark: SparkSession, tables: str) -> DataFrame:
     """One tag string per genre."""
     return tags.tag_lookup(_t(spark, tables, "tag_rows"))
@@ -442,6 +459,19 @@ def image_replace(spark: SparkSession, tables: str, sheet: str = DEFAULT_SHEET,
     return write_snapshot(nxt, output or run_folder(spark, "store_images"))
 
 
+def shop_feed(spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR, output: str | None = None) -> DataFrame:
+    """The whole shop after syncing all sheets: one record per product, with photos and collection.
+
+    The new product and image snapshots are written to ``products`` and ``images`` below ``output``.
+    """
+    out = output or run_folder(spark, "shop_feed")
+    frame = cut_lineage(_products(spark, tables, vendor))
+    store = write_snapshot(sync.multi_sheet_sync(frame, _t(spark, tables, "store_products")), f"{out}/products")
+    # Each handle gets the photos of the last sheet that has it, as if the sheets were synced one by one.
+    photos = sync.image_replace(feed.last_listed(frame), _t(spark, tables, "folder_nodes"), _t(spark, tables, "store_images"))
+    return feed.shop_feed(store, write_snapshot(photos, f"{out}/images"), _t(spark, tables, "collection_listings"))
+
+
 def orphan_store_images(spark: SparkSession, tables: str) -> DataFrame:
     """Store image rows whose handle belongs to no store product."""
     return (

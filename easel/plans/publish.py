@@ -8,9 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from easel.operators import images, products, sync, tree
+from easel.operators import feed, images, products, sync, tree
 from easel.operators.products import DEFAULT_VENDOR
 from easel.operators.sequence import broadcast_if_small
+from easel.plans import jobs
 from easel.session import cut_lineage, path_exists, run_folder, unused_path
 from easel.sinks.files import FolderStoreWriter, publish_images, publish_products, stage_batches
 from easel.sinks.writers import read_index, refreshed_index, write_index, write_snapshot
@@ -87,6 +88,37 @@ def image_stage(
     return stage_images(listing, contents, base, target, unused_path(spark, f"{base}/_report"))
 
 
+def send_products(payload: DataFrame, photos: DataFrame, contents: DataFrame, writer, out: str) -> DataFrame:
+    """Send product records and photos through ``writer``; what became of each product.
+
+    ``photos`` has ``handle, image_position, filename, fileid``. The outcomes (``handle, status, images_sent,
+    images_failed, error``) are stored below ``out``. A failed product or photo is reported and the rest go on.
+    """
+    spark = payload.sparkSession
+    products_sent = write_snapshot(
+        payload.mapInPandas(publish_products(writer), "handle string, status string, error string"),
+        unused_path(spark, f"{out}/product_outcomes"),
+    )
+    photos = with_bytes(photos, contents)
+    photos_sent = _with_small_batches(spark, lambda: write_snapshot(
+        photos.select("handle", "image_position", "filename", "content").mapInPandas(
+            publish_images(writer), "handle string, image_position int, status string, error string"
+        ),
+        unused_path(spark, f"{out}/image_outcomes"),
+    ))
+    per_product = photos_sent.groupBy("handle").agg(
+        F.count(F.when(F.col("status") == "ok", F.lit(1))).alias("images_sent"),
+        F.count(F.when(F.col("status") != "ok", F.lit(1))).alias("images_failed"),
+        F.first("error", ignorenulls=True).alias("image_error"),
+    )
+    return products_sent.join(per_product, "handle", "left").select(
+        "handle", "status",
+        F.coalesce("images_sent", F.lit(0)).cast("long").alias("images_sent"),
+        F.coalesce("images_failed", F.lit(0)).cast("long").alias("images_failed"),
+        F.coalesce("error", "image_error").alias("error"),
+    )
+
+
 def catalog_publish(
     spark: SparkSession, tables: str, sheet: str = DEFAULT_SHEET, vendor: str = DEFAULT_VENDOR,
     writer=None, output: str | None = None,
@@ -95,7 +127,6 @@ def catalog_publish(
     below the run folder) and return ``handle, action, status, images_sent, images_failed,
     error`` per product. A failed product or image is reported and the rest go on."""
     out = output or run_folder(spark, "catalog_publish")
-    writer = writer or FolderStoreWriter(f"{out}/store")
     rows = read_table(spark, tables, "lot_rows").where(F.col("sheet") == sheet)
     frame = products.product_frame(rows, read_table(spark, tables, "tag_rows"), vendor)
     incoming = sync.sheet_products(frame, sheet)
@@ -103,35 +134,37 @@ def catalog_publish(
     payload = sync.product_payload(incoming, store).select(
         "handle", "title", "body_html", "product_type", "tags", "vendor", F.col("variants")[0]["price"].alias("price")
     )
-    product_outcomes = write_snapshot(
-        payload.mapInPandas(publish_products(writer), "handle string, status string, error string"),
-        unused_path(spark, f"{out}/product_outcomes"),
-    )
-    with_ids = sync.replacement_images(incoming, read_table(spark, tables, "folder_nodes"), with_fileid=True)
-    photos = with_bytes(with_ids, read_table(spark, tables, "file_contents"))
-    image_outcomes = _with_small_batches(spark, lambda: write_snapshot(
-        photos.select("handle", "image_position", "filename", "content").mapInPandas(
-            publish_images(writer), "handle string, image_position int, status string, error string"
-        ),
-        unused_path(spark, f"{out}/image_outcomes"),
-    ))
-    per_product = image_outcomes.groupBy("handle").agg(
-        F.count(F.when(F.col("status") == "ok", F.lit(1))).alias("images_sent"),
-        F.count(F.when(F.col("status") != "ok", F.lit(1))).alias("images_failed"),
-        F.first("error", ignorenulls=True).alias("image_error"),
-    )
+    photos = sync.replacement_images(incoming, read_table(spark, tables, "folder_nodes"), with_fileid=True)
+    sent = send_products(payload, photos, read_table(spark, tables, "file_contents"), writer or FolderStoreWriter(f"{out}/store"), out)
     known = store.select("handle").distinct().withColumn("_known", F.lit(True))
-    return (
-        product_outcomes.join(per_product, "handle", "left").join(known, "handle", "left")
-        .select(
-            "handle",
-            F.when(F.col("_known").isNull(), F.lit("create")).otherwise(F.lit("update")).alias("action"),
-            "status",
-            F.coalesce("images_sent", F.lit(0)).cast("long").alias("images_sent"),
-            F.coalesce("images_failed", F.lit(0)).cast("long").alias("images_failed"),
-            F.coalesce("error", "image_error").alias("error"),
+    action = F.when(F.col("_known").isNull(), F.lit("create")).otherwise(F.lit("update")).alias("action")
+    return sent.join(known, "handle", "left").select("handle", action, "status", "images_sent", "images_failed", "error")
+
+
+def delta_sync(
+    spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR, writer=None, output: str | None = None
+) -> DataFrame:
+    """Sync all sheets by what differs: the products that are new to the store or not as it has them.
+
+    With a ``writer``, only these are sent, each with its new list of photos if that changed and then the
+    photos' bytes. What became of them is written to ``outcomes`` below ``output``; a product that fails
+    doesn't stop the others and differs again next time.
+    """
+    out = output or run_folder(spark, "delta_sync")
+    shop = jobs.shop_feed(spark, tables, vendor, output=f"{out}/shop")
+    store = read_table(spark, tables, "store_products")
+    delta = write_snapshot(feed.store_delta(shop, store, read_table(spark, tables, "store_images")), f"{out}/delta")
+    if writer is not None:
+        changed = shop.join(delta.select("handle", "action", "photos"), "handle")
+        payload = changed.select(
+            "handle", F.when(F.col("action") == "create", F.col("title")).alias("title"), "body_html", "product_type", "tags",
+            "vendor", "price", F.when(F.col("photos"), F.to_json("images")).alias("images"),
         )
-    )
+        frame = jobs.product_frame(spark, tables, vendor)
+        lots = feed.last_listed(frame).join(delta.where("photos").select("handle"), "handle", "left_semi")
+        photos = sync.replacement_images(lots, read_table(spark, tables, "folder_nodes"), with_fileid=True)
+        write_snapshot(send_products(payload, photos, read_table(spark, tables, "file_contents"), writer, out), f"{out}/outcomes")
+    return delta
 
 
 def full_sync(

@@ -109,7 +109,10 @@ def create_collections(writer):
 
 
 def publish_products(writer):
-    """``mapInPandas`` function sending product records through ``writer``; one outcome each."""
+    """``mapInPandas`` function sending product records through ``writer``; one outcome each.
+
+    A row's ``images``, if it has any, is the JSON text of the list that replaces the product's photos.
+    """
     def run(batches):
         for pdf in batches:
             status, errors = [], []
@@ -120,6 +123,8 @@ def publish_products(writer):
                     record["variants"] = [{"price": row["price"]}]
                     if record["title"] is None:
                         record.pop("title")
+                    if row.get("images") is not None:
+                        record["images"] = json.loads(row["images"])
                     writer.put_product(row["handle"], record)
                     status.append("ok")
                     errors.append(None)
