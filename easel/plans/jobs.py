@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from easel.functions.text import DEFAULT_HEADING, typed_price
 from easel.operators import collections as coll
-from easel.operators import export, feed, headers, images, products, sync, tags, tree
+from easel.operators import export, feed, headers, images, products, relink, sync, tags, tree
 from easel.operators.products import DEFAULT_VENDOR
 from easel.session import cut_lineage, run_folder
 from easel.sinks.files import create_collections
@@ -472,6 +472,14 @@ def shop_feed(spark: SparkSession, tables: str, vendor: str = DEFAULT_VENDOR, ou
     return feed.shop_feed(store, write_snapshot(photos, f"{out}/images"), _t(spark, tables, "collection_listings"))
 
 
+def relink_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Lots that were published under another handle, with the store product to update instead."""
+    frame = cut_lineage(_products(spark, tables))
+    photos = sync.replacement_images(feed.last_listed(frame), _t(spark, tables, "folder_nodes"))
+    store = cut_lineage(sync.store_snapshot(_t(spark, tables, "store_products")))
+    return relink.relinked(sync.merge_sheets(frame), photos, store, _t(spark, tables, "store_images"))
+
+
 def orphan_store_images(spark: SparkSession, tables: str) -> DataFrame:
     """Store image rows whose handle belongs to no store product."""
     return (
