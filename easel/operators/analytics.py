@@ -141,7 +141,7 @@ def genre_suggestion(products: DataFrame, dictionary_genres: DataFrame, smoothin
     A type that equals a dictionary genre once case and surrounding spaces are ignored is
     mapped to it (``rule = 'normalized'``). Otherwise a naive Bayes model over the words of
     title and body, trained on products whose type is a dictionary genre, picks the genre with
-    the highest posterior among those sharing a word with the product, or the most common genre
+    the highest posterior (the first by name of equal ones) among those sharing a word with the product, or the most common genre
     when none does (``rule = 'model'``). Word statistics are aggregated per (genre, word), so a
     common word costs one row per genre, not one per product.
     """
@@ -182,8 +182,8 @@ def genre_suggestion(products: DataFrame, dictionary_genres: DataFrame, smoothin
                     + F.col("n_words") * F.log(F.lit(smoothing) / (F.col("n_g") + 2 * smoothing)))
     )
     best = scored.groupBy("sheet", "handle", "type").agg(
-        F.max_by("genre", "score").alias("suggested_genre"), F.max("score").alias("score")
-    )
+        F.min(F.struct((-F.col("score")).alias("score"), "genre")).alias("_best")
+    ).select("sheet", "handle", "type", F.col("_best.genre").alias("suggested_genre"), (-F.col("_best.score")).alias("score"))
     top = priors.orderBy(F.col("n_g").desc(), F.col("genre")).select("genre").first()
     majority = top[0] if top else None
     fallback = (

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from easel.functions.text import word_set
+from easel.functions.text import typed_price, word_set
 from easel.session import cut_lineage
 
 #: Share of the evidence on both sides, by weight, that a lot and a product must have in common.
@@ -20,10 +20,9 @@ LEAST_LIKENESS = 0.5
 def evidence(records: DataFrame, images: DataFrame, title: str, body: str, kind: str) -> DataFrame:
     """``key, token`` for everything known of the ``records`` with a ``handle``; ``images`` has their ``filename``."""
     words = word_set(F.concat_ws(" ", title, F.regexp_replace(body, "<[^>]*>", " ")))
-    tokens = F.concat(
-        F.transform(words, lambda w: F.concat(F.lit("word:"), w)),
-        F.array_compact(F.array(*[F.when(F.col(c) != "", F.concat(F.lit(name), F.lower(c))) for name, c in (("type:", kind), ("price:", "price"))])),
-    )
+    amount = typed_price("price")[0].cast("string")
+    facts = [F.when(F.col(kind) != "", F.concat(F.lit("type:"), F.lower(kind))), F.concat(F.lit("price:"), amount)]
+    tokens = F.concat(F.transform(words, lambda w: F.concat(F.lit("word:"), w)), F.array_compact(F.array(*facts)))
     photos = images.select(F.col("handle").alias("key"), F.concat(F.lit("photo:"), F.lower("filename")).alias("token"))
     return records.select(F.col("handle").alias("key"), F.explode(tokens).alias("token")).unionByName(photos).distinct()
 

@@ -61,19 +61,45 @@ def with_bytes(files: DataFrame, contents: DataFrame) -> DataFrame:
     return found.unionByName(absent, allowMissingColumns=True)
 
 
-def stage_images(listing: DataFrame, contents: DataFrame, base: str, target: str, report: str) -> DataFrame:
+def staged_files(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """``path, length`` of the files below ``base/target``, with paths relative to ``base``.
+
+    A photo gets its name only once it is whole, so all of these are finished. Names that start with ``_``
+    or ``.`` are not listed.
+    """
+    folder = f"{base.rstrip('/')}/{target}"
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], "path string, length long")
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    whole = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.expr(f"substring(path, {len(whole.rstrip('/')) + 2})").alias("path"), "length")
+
+
+def stage_images(
+    listing: DataFrame, contents: DataFrame, base: str, target: str, report: str, resume: bool = False
+) -> DataFrame:
     """Copy each listed image's bytes to ``base/target/rootfolder/foldername/filename`` and
     write the per-file report (``path, fileid, length, sha256``) to ``report``.
 
     Where several files map to one path, the greatest fileid wins. Files without bytes are
-    reported with nulls and not written.
+    reported with nulls and not written. With ``resume``, files of the right length that an earlier
+    attempt has written stay and are only reported.
     """
     spark = listing.sparkSession
     paths = images.staged_paths(listing, target)
     rows = with_bytes(paths.select("path", "fileid"), contents)
-    staged = rows.mapInPandas(
+    finished = cut_lineage(staged_files(spark, base, target)) if resume else None
+    there = None
+    if finished is not None and not finished.isEmpty():
+        length = F.octet_length("content").cast("long").alias("length")
+        there = rows.select("path", "fileid", length, F.sha2("content", 256).alias("sha256")).join(finished, ["path", "length"], "left_semi")
+        rows = rows.select("*", length).join(finished, ["path", "length"], "left_anti").drop("length")
+    staged = rows.select("path", "fileid", "content").mapInPandas(
         stage_batches(base), "path string, fileid string, length long, sha256 string"
     )
+    if there is not None:
+        staged = staged.unionByName(there)
     return _with_small_batches(spark, lambda: write_snapshot(staged, report))
 
 
@@ -171,9 +197,10 @@ def full_sync(
     spark: SparkSession, tables: str, sheet: str = DEFAULT_SHEET, vendor: str = DEFAULT_VENDOR,
     output: str | None = None,
 ) -> DataFrame:
-    """End-to-end sync of one sheet, resumable step by step.
+    """End-to-end sync of one sheet, which goes on where an earlier run with the same ``output`` stopped.
 
-    Steps, each written below ``output`` and skipped on a rerun once it has finished: refresh
+    Steps, each written below ``output`` and skipped on a rerun once it has finished (of the photos, those
+    already staged are skipped, too): refresh
     the sheet's root in a copy of the image index, stage its photos under
     ``stage/sheet/lot/filename``, write the product frame and image table, write the new store
     product and image snapshots, and write one outcome per product (``handle, action,
@@ -190,7 +217,7 @@ def full_sync(
 
     index = read_index(spark, _finished(spark, f"{out}/image_index", new_index))
     sheet_listing = index.where(F.col("rootfolder") == sheet)
-    _finished(spark, f"{out}/stage_report", lambda at: stage_images(sheet_listing, contents, out, "stage", at))
+    _finished(spark, f"{out}/stage_report", lambda at: stage_images(sheet_listing, contents, out, "stage", at, resume=True))
 
     def new_products(at: str) -> None:
         rows = read_table(spark, tables, "lot_rows").where(F.col("sheet") == sheet)

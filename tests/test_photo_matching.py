@@ -99,3 +99,21 @@ def test_sheet_rows_are_numbered_without_a_shuffle(spark, scratch):
         )
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+
+
+def test_staging_goes_on_where_it_stopped(spark, scratch):
+    names = ["a 1%20.jpg", "б.jpg", "_c.jpg", "changed.jpg", "new.jpg", "none.jpg"]
+    listing = spark.createDataFrame([("S #1", "7", "d", name, str(k)) for k, name in enumerate(names)], SCHEMAS["image_index"])
+    contents = spark.createDataFrame([(str(k), bytearray(f"photo {k}".encode())) for k in range(5)], SCHEMAS["file_contents"])
+    publish.stage_images(listing.where("fileid < 4"), contents, scratch, "stage", f"{scratch}/first")
+    folder = f"{scratch}/stage/S #1/7"
+    with open(f"{folder}/changed.jpg", "ab") as f:
+        f.write(b"more")
+    before = {name: os.stat(f"{folder}/{name}").st_ino for name in names[:2]}
+    report = publish.stage_images(listing, contents, scratch, "stage", f"{scratch}/second", resume=True)
+    assert {name: os.stat(f"{folder}/{name}").st_ino for name in names[:2]} == before
+    full = publish.stage_images(listing, contents, f"{scratch}/other", "stage", f"{scratch}/third")
+    assert sorted(map(repr, report.collect())) == sorted(map(repr, full.collect()))
+    for k, name in enumerate(names[:5]):
+        with open(f"{folder}/{name}", "rb") as f:
+            assert f.read() == f"photo {k}".encode()
