@@ -8,8 +8,10 @@ a record by origin, puts them in order, verifies the total length and takes the
 
 from __future__ import annotations
 
-import zlib
+import gzip
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,11 @@ def _pieces(data, size: int):
     return F.transform(starts, lambda at: F.substring(data, at, F.lit(size)))
 
 
+def _joined(pieces):
+    """An array of binary pieces as one; joining them as text copies each byte once and keeps it as it is."""
+    return F.array_join(F.transform(pieces, lambda p: p.cast("string")), "").cast("binary")
+
+
 def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write a record per row of ``pages`` (``page_id, url, html``) as gzip-compressed files in ``path``.
 
@@ -63,7 +70,7 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTE
     head = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}"
     response = F.concat(
         F.lit(f"{head}Transfer-Encoding: chunked{CRLF}{CRLF}").cast("binary"),
-        F.aggregate(framed, F.lit("").cast("binary"), lambda a, c: F.concat(a, c)),
+        _joined(framed),
         F.lit(f"0{CRLF}{CRLF}").cast("binary"),
     )
     block = F.when(F.col("refers_to").isNull(), response).otherwise(F.lit(head + CRLF).cast("binary"))
@@ -100,19 +107,20 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTE
     )
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The header fields (names in lower case) and block of each record in an archive's bytes."""
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split(CRLF)[1:]
-        fields = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The header fields (names in lower case) and block of each record in an archive, one at a time."""
+    while line := archive.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        fields = {}
+        while (line := archive.readline()).strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name.strip().lower()] = value.strip()
         length = int(fields["content-length"])
-        block = data[end + 4 : end + 4 + length]
+        block = archive.read(length)
         if len(block) < length:
             raise ValueError(f"record {fields.get('warc-record-id')} is cut off")
         yield fields, block
-        at = end + 4 + length
 
 
 def http_payload(block: bytes) -> bytes:
@@ -132,13 +140,9 @@ def http_payload(block: bytes) -> bytes:
         at = end + 4 + size
 
 
-def _unzipped(data: bytes) -> bytes:
-    out = []
-    while data[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        out.append(member.decompress(data))
-        data = member.unused_data
-    return b"".join(out) or data
+def _opened(data: bytes) -> BinaryIO:
+    """An archive's content, unpacked as it is read."""
+    return gzip.open(io.BytesIO(data)) if data[:2] == b"\x1f\x8b" else io.BytesIO(data)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -152,7 +156,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for f, block in parse_records(_unzipped(content.as_py())):
+                for f, block in parse_records(_opened(content.as_py())):
                     number, total = f.get("warc-segment-number"), f.get("warc-segment-total-length")
                     rows.append((
                         f.get("warc-record-id"), f.get("warc-type"), f.get("warc-refers-to"), f.get("warc-target-uri"),
@@ -171,7 +175,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Whole records: ``record_id, record_type, refers_to, uri, payload``.
 
-    Segments may lie in any order and in different files. ``payload`` is null for revisits. A record
+    Segments may lie in any order and in different files, and a segmented record that is stored more than
+    once is one row. ``payload`` is null for revisits. A record
     whose segments are not complete and of the stated total length fails the read.
     """
     records = read_records(spark, path)
@@ -180,12 +185,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     joined = (
         parts.groupBy("_record").agg(
             *[F.max(F.when(first, F.col(c))).alias(c) for c in ("record_type", "refers_to", "uri")],
-            F.max("total_length").alias("_total"), F.max("segment").alias("_last"), F.count(F.lit(1)).alias("_n"),
-            F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("_parts"),
+            F.max("total_length").alias("_total"), F.max("segment").alias("_last"),
+            F.array_distinct(F.sort_array(F.collect_list(F.struct("segment", "block")))).alias("_parts"),
         )
-        .withColumn("block", F.aggregate("_parts.block", F.lit("").cast("binary"), lambda a, b: F.concat(a, b)))
+        .withColumn("block", _joined(F.col("_parts.block")))
     )
-    whole = (F.col("_n") == F.col("_last")) & F.col("_total").eqNullSafe(F.octet_length("block"))
+    whole = (F.size("_parts") == F.col("_last")) & F.col("_total").eqNullSafe(F.octet_length("block"))
     problem = F.concat(F.lit("segments are missing or of the wrong length: "), "_record")
     joined = joined.select(
         F.col("_record").alias("record_id"), "record_type", "refers_to", "uri",

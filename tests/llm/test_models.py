@@ -1,12 +1,13 @@
 """Archive round trip, and models on made-up texts they have not seen."""
 
+import hashlib
 import random
 
 import pytest
 
 from easel.llm.quality import quality_selection, select_documents
 from easel.llm.toxicity import toxicity_scores, train
-from easel.llm.web_archive import read_archive, write_archive
+from easel.llm.web_archive import archived_pages, read_archive, write_archive
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -23,6 +24,26 @@ def test_archive_round_trip(spark, tmp_path):
             assert record.record_type == "response" and bytes(record.payload) == (html or "").encode()
 
 
+def test_repeated_and_very_long_pages(spark, tmp_path):
+    pages = [(1, "u", "é" * 70_000), (1, "u", "é" * 70_000), (2, "u", "short"), (2, "u", "short"), (3, "u", "0123456789" * 2_000_000)]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"))
+    got = sorted((r.record_id, r.payload) for r in read_archive(spark, str(tmp_path / "a")).collect())
+    assert [key for key, _ in got] == ["<urn:page:1>", "<urn:page:2>", "<urn:page:2>", "<urn:page:3>"]
+    assert [bytes(p) for _, p in got] == [pages[0][2].encode(), b"short", b"short", pages[4][2].encode()]
+
+
+def test_archived_pages_equal_a_scan(spark, tmp_path):
+    html = ["x" * 100, "x" * 99, None, "", "é" * 50, "x" * 100, "x" * 99, "é" * 50, "y" * 70_000, "y" * 70_000]
+    pages = [(20 - k, "u", h) for k, h in enumerate(html)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    want = set()
+    for key, _, h in pages:
+        data = (h or "").encode()
+        first = min(k for k, _, other in pages if (other or "").encode() == data) if len(data) >= 100 else key
+        want.add((key, len(data), hashlib.sha256(data).hexdigest(), "response" if first == key else "revisit", None if first == key else first))
+    assert {tuple(r) for r in archived_pages(spark, str(tmp_path)).collect()} == want
+
+
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     rng = random.Random(3)
