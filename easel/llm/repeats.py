@@ -175,8 +175,8 @@ def repeated_spans(texts: DataFrame, unit: Unit, judge: Judge) -> DataFrame:
     stretches with all others of their anchors (``anchor, doc_id, start, windows, content``) and
     returns, for all their windows in order, the row and whether the window goes.
     """
-    counted = _anchor_counts(texts, unit).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("marks"))
-    stretches = _stretches(texts.join(counted, "doc_id").select(*texts.columns, "marks"), unit)
+    counted = _anchor_counts(texts, unit).groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("_marks"))
+    stretches = _stretches(texts.join(counted, "doc_id").select(*texts.columns, "_marks"), unit)
 
     def sort_out(table: pa.Table) -> Iterator[pa.RecordBatch]:
         whole = pc.equal(pc.binary_length(table.column("content")), 0)
@@ -184,7 +184,10 @@ def repeated_spans(texts: DataFrame, unit: Unit, judge: Judge) -> DataFrame:
         first, count = known.column("start"), known.column("windows")
         names = ["doc_id", "first", "last"]
         yield from pa.table([known.column("doc_id"), first, pc.subtract(pc.add(first, count), 1)], names=names).to_batches()
-        for batch in table.filter(pc.invert(whole)).combine_chunks().to_batches():
+        # With 64-bit offsets, stretches of any total length stay in one batch and meet all others.
+        others = table.filter(pc.invert(whole))
+        others = others.set_column(4, "content", others.column("content").cast(pa.large_binary()))
+        for batch in others.combine_chunks().to_batches():
             rows, goes = judge(batch)
             counts = batch.column(3).to_numpy()
             window = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows] + batch.column(2).to_numpy()[rows]

@@ -45,7 +45,7 @@ def test_bytes(spark, rows):
         goes = marked(data, 100, earlier)
         kept = bytes(b for b, g in zip(data, goes, strict=True) if not g)
         expected[key] = (len(data), int(goes.sum()), int((np.diff(goes.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest())
-    docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, spans string, start long")
+    docs = spark.createDataFrame([(*r, "x", 1, "m") for r in rows], "doc_id long, text string, spans string, start long, marks string")
     assert {r[0]: tuple(r)[1:] for r in repeat_report(docs).collect()} == expected
     rest = without_repeats(docs)
     assert rest.columns == docs.columns
