@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from easel.functions.text import DEFAULT_HEADING, typed_price
 from easel.operators import collections as coll
-from easel.operators import export, feed, headers, images, products, relink, sync, tags, tree
+from easel.operators import export, feed, headers, images, products, related, relink, sync, tags, tree
 from easel.operators.products import DEFAULT_VENDOR
 from easel.session import cut_lineage, run_folder
 from easel.sinks.files import create_collections
@@ -480,6 +480,11 @@ def relink_products(spark: SparkSession, tables: str) -> DataFrame:
     return relink.relinked(sync.merge_sheets(frame), photos, store, _t(spark, tables, "store_images"))
 
 
+def related_products(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:
+    """For every product of the shop after syncing all sheets, the ``k`` others most like it."""
+    return related.related_products(sync.multi_sheet_sync(_products(spark, tables), _t(spark, tables, "store_products")), k)
+
+
 def orphan_store_images(spark: SparkSession, tables: str) -> DataFrame:
     """Store image rows whose handle belongs to no store product."""
     return (
