@@ -7,7 +7,7 @@ import numpy as np
 
 from easel.llm.fingerprints import near_fingerprints, simhash
 from easel.llm.near_copies import LEAST_DEPTH, SKETCH_SLACK, TREES, VALUES, near_copies, without_near_copies
-from easel.llm.near_vectors import near_vectors
+from easel.llm.near_vectors import cells_in_reach, near_vectors
 
 
 def components(ids, linked):
@@ -80,6 +80,29 @@ def test_near_vectors(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in in_parts.collect()} == expected
 
 
+def test_near_vectors_in_several_blocks(spark):
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((150, 50))
+    near = [v * scale + rng.standard_normal(50) * scale * noise for v in base[:60] for scale, noise in ((3, 0.1), (7, 0.19), (5, 0))]
+    x = np.vstack([base, near])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98) & ~np.eye(len(x), dtype=bool)
+    assert 60 < links.sum() / 2 < 360
+    vectors = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    for part in (8192, 5):
+        assert {r.vec_id: r.n_links for r in near_vectors(vectors, part_vectors=part).collect()} == dict(enumerate(links.sum(axis=1).tolist()))
+
+
+def test_cells_in_reach_hold_all_near_points():
+    rng = np.random.default_rng(8)
+    x, pivots = rng.standard_normal((2000, 5)), rng.standard_normal((30, 5))
+    pivots[7] = pivots[3]
+    home, near = cells_in_reach(x, pivots, 0.8)
+    close = ((x[:, None] - x[None, :]) ** 2).sum(axis=2) <= 0.64
+    a, b = np.nonzero(close)
+    assert near[a, home[b]].all() and near.mean() < 0.6
+
+
 def test_fingerprints(spark):
     texts = ["a b c d e", "a b c d e", "a  b\nc d e ", "x y", "", None]
     found = simhash(spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string"))
