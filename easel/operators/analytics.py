@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from easel.functions.text import word_set
 from easel.operators.components import connected_components
+from easel.operators.sequence import broadcast_if_small
+from easel.session import cut_lineage
 
 # Relative standard deviation asked of the HyperLogLog++ sketches (estimates land well
 # within 5% of the exact count).
@@ -80,42 +82,34 @@ def similar_lot_titles(products: DataFrame, threshold_tenths: int = 7) -> DataFr
     Exact set-similarity join by prefix filtering (Chaudhuri, Ganti, Kaushik 2006; Vernica,
     Carey, Li 2010): products with the same slug share a word set and are handled once; each
     set's words are ordered rarest first, and two sets that reach the threshold must share one
-    of the first ``|A| - ceil(t|A|) + 1`` words of each. Only sets sharing such a rare word are
-    compared, never every pair of a sheet; a length filter and an exact check follow.
+    of the first ``|A| - ceil(t|A|) + 1`` words of each. Only sets sharing such a rare word, and near
+    enough in length, are paired, by name alone; an exact check of their words follows.
     """
     t = threshold_tenths
-    units = (
-        products.select("sheet", "slug", "handle", word_set(F.col("title")).alias("words"))
-        .where(F.size("words") > 0)
+    units = cut_lineage(
+        products.select("sheet", "slug", "handle", word_set(F.col("title")).alias("words")).where(F.size("words") > 0)
     )
     sets = units.select("sheet", "slug", "words").dropDuplicates(["sheet", "slug"])
     freq = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    n = F.size("words")
+    n = F.size("ordered")
     prefix_len = n - F.floor((F.lit(t) * n + F.lit(9)) / F.lit(10)) + 1
-    ranked = (
-        sets.select("sheet", "slug", "words", F.explode("words").alias("word"))
-        .join(freq, "word")
-        .groupBy("sheet", "slug", "words")
-        .agg(F.sort_array(F.collect_list(F.struct("df", "word"))).alias("ordered"))
-    )
-    prefixes = ranked.select(
-        "sheet", "slug", "words",
-        F.explode(F.slice(F.col("ordered.word"), 1, prefix_len)).alias("token"),
-    )
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    size_a, size_b = F.size("a.words"), F.size("b.words")
-    candidates = a.join(
-        b,
-        (F.col("a.sheet") == F.col("b.sheet")) & (F.col("a.token") == F.col("b.token"))
-        & (F.col("a.slug") < F.col("b.slug"))
-        & (F.lit(10) * F.least(size_a, size_b) >= F.lit(t) * F.greatest(size_a, size_b)),
-    ).select(
-        F.col("a.sheet").alias("sheet"), F.col("a.slug").alias("slug_a"), F.col("b.slug").alias("slug_b"),
-        F.col("a.words").alias("wa"), F.col("b.words").alias("wb"),
-    ).dropDuplicates(["sheet", "slug_a", "slug_b"])
-    inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size(F.array_union("wa", "wb"))
-    pairs = candidates.where(F.lit(10) * inter >= F.lit(t) * union).select(
+    prefixes = cut_lineage(
+        sets.select("sheet", "slug", F.explode("words").alias("word")).join(broadcast_if_small(freq), "word")
+        .groupBy("sheet", "slug").agg(F.sort_array(F.collect_list(F.struct("df", "word"))).alias("ordered"))
+        .select("sheet", "slug", n.alias("size"), F.explode(F.slice("ordered.word", 1, prefix_len)).alias("token"))
+    )
+    # The longer title of a pair looks for each length that the shorter may have, which splits common words.
+    shorter = F.sequence(F.floor((F.lit(t) * F.col("size") + F.lit(9)) / F.lit(10)).cast("int"), F.col("size"))
+    probes = prefixes.select("sheet", "token", F.col("slug").alias("_slug"), F.col("size").alias("_size"), F.explode(shorter).alias("size"))
+    pairs = (
+        probes.join(prefixes, ["sheet", "token", "size"])
+        .where((F.col("size") < F.col("_size")) | (F.col("slug") < F.col("_slug")))
+        .select("sheet", F.least("slug", "_slug").alias("slug_a"), F.greatest("slug", "_slug").alias("slug_b")).distinct()
+    )
+    wa = sets.select("sheet", F.col("slug").alias("slug_a"), F.col("words").alias("wa"))
+    wb = sets.select("sheet", F.col("slug").alias("slug_b"), F.col("words").alias("wb"))
+    inter, union = F.size(F.array_intersect("wa", "wb")), F.size(F.array_union("wa", "wb"))
+    pairs = pairs.join(wa, ["sheet", "slug_a"]).join(wb, ["sheet", "slug_b"]).where(F.lit(10) * inter >= F.lit(t) * union).select(
         "sheet", "slug_a", "slug_b", (inter / union).alias("jaccard")
     )
     members = units.select("sheet", "slug", "handle")
@@ -172,6 +166,8 @@ def genre_suggestion(products: DataFrame, dictionary_genres: DataFrame, smoothin
         .select("genre", "word", (F.log((F.col("c") + smoothing) / (F.col("n_g") + 2 * smoothing))
                                   - F.log(F.lit(smoothing) / (F.col("n_g") + 2 * smoothing))).alias("gain"))
     )
+    # Every body has the same labels; where their statistics fit, these words need not gather in a few tasks.
+    word_stats = broadcast_if_small(cut_lineage(word_stats))
     words = to_model.select("sheet", "handle", "type", F.explode(_doc_words(to_model)).alias("word"))
     n_words = to_model.select("sheet", "handle", F.size(_doc_words(to_model)).alias("n_words"))
     scored = (
