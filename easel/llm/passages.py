@@ -2,8 +2,8 @@
 
 A word goes when 50 consecutive words over it also stand in a document with a smaller id. Reference
 texts are indexed by non-overlapping blocks of 25 words, half the length of a passage, so that every
-passage contains a whole block. All rolling runs of 25 words probe that index, and hits are extended
-to the whole passages around them, word for word.
+passage contains a whole block. All rolling runs of 25 words probe that index. Passages around a hit are
+then compared as a whole, by hashes of their 50 words.
 """
 
 from __future__ import annotations
