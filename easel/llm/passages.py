@@ -2,8 +2,9 @@
 
 A word goes when 50 consecutive words over it also stand in a document with a smaller id. Reference
 texts are indexed by non-overlapping blocks of 25 words, half the length of a passage, so that every
-passage contains a whole block. All rolling runs of 25 words probe that index. Passages around a hit are
-then compared as a whole, by hashes of their 50 words.
+passage contains a whole block. All rolling runs of 25 words probe that index. Each hit is extended to
+both sides, as far as an earlier document that holds the block agrees; what reaches 50 words is a
+repeat, and the repeats found from neighbouring blocks join to maximal ones.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ def least_of_equal(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
     return keys[order[new]], values[order[new]]
 
 
+def reference_blocks(places: np.ndarray, fits: np.ndarray) -> np.ndarray:
+    """Where the indexed blocks begin: runs that fit into their row, at every 25th word of a document."""
+    return np.flatnonzero(fits & (places[: len(fits)] % BLOCK_WORDS == 0))
+
+
 def earlier_passages(words: np.ndarray, offsets: np.ndarray, docs: np.ndarray, first: np.ndarray) -> np.ndarray:
     """For each passage inside a row, whether a row of a smaller document has it.
 
@@ -38,19 +44,26 @@ def earlier_passages(words: np.ndarray, offsets: np.ndarray, docs: np.ndarray, f
     document, so that a document's blocks are the same wherever a row begins.
     """
     rows = np.repeat(np.arange(len(docs)), np.diff(offsets))
-    place = np.arange(len(words)) - offsets[rows] + first[rows]
-    runs = rolling_hashes(words, BLOCK_WORDS)
-    fits = np.arange(len(runs)) + BLOCK_WORDS <= offsets[rows[: len(runs)] + 1]
-    blocks = np.flatnonzero(fits & (place[: len(runs)] % BLOCK_WORDS == 0))
-    index, owner = least_of_equal(runs[blocks], docs[rows[blocks]])
-    at = np.minimum(np.searchsorted(index, runs), max(len(index) - 1, 0))
-    hit = fits & (index[at] == runs) & (owner[at] < docs[rows[: len(runs)]]) if len(index) else np.zeros(len(runs), dtype=bool)
-    hits = np.concatenate([[0], np.cumsum(hit)])
-    starts = np.flatnonzero(np.arange(len(words)) + PASSAGE_WORDS <= offsets[rows + 1])
-    near = hits[starts + PASSAGE_WORDS - BLOCK_WORDS + 1] > hits[starts]
-    whole = rolling_hashes(words, PASSAGE_WORDS)[starts]
-    passages, holder = least_of_equal(whole, docs[rows[starts]])
-    return near & (holder[np.searchsorted(passages, whole)] < docs[rows[starts]])
+    ends = offsets[rows + 1]
+    runs, passages = rolling_hashes(words, BLOCK_WORDS), rolling_hashes(words, PASSAGE_WORDS)
+    fits = np.arange(len(runs)) + BLOCK_WORDS <= ends[: len(runs)]
+    blocks = reference_blocks(np.arange(len(words)) - offsets[rows] + first[rows], fits)
+    repeated = np.zeros(len(words), dtype=bool)
+    if len(blocks):
+        index, owner = least_of_equal(runs[blocks], docs[rows[blocks]])
+        at = np.minimum(np.searchsorted(index, runs), len(index) - 1)
+        hits = np.flatnonzero(fits & (index[at] == runs) & (owner[at] < docs[rows[: len(runs)]]))
+        blocks = blocks[np.isin(runs[blocks], runs[hits])]
+        # The first whole block of a passage begins after fewer words than a block has.
+        for left in range(BLOCK_WORDS):
+            known, found = (
+                at[(at - left >= offsets[rows[at]]) & (at - left + PASSAGE_WORDS <= ends[at])] - left for at in (blocks, hits)
+            )
+            if len(known) and len(found):
+                extended, holder = least_of_equal(passages[known], docs[rows[known]])
+                at = np.minimum(np.searchsorted(extended, passages[found]), len(extended) - 1)
+                repeated[found[(extended[at] == passages[found]) & (holder[at] < docs[rows[found]])]] = True
+    return repeated[np.arange(len(words)) + PASSAGE_WORDS <= ends]
 
 
 def _repeats(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

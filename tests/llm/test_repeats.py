@@ -6,8 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from easel.llm import repeats
-from easel.llm.passages import passage_report
+from easel.llm import passages, repeats
+from easel.llm.passages import earlier_passages, passage_report
 from easel.llm.suffixes import earliest_equal, repeat_report, without_repeats
 
 
@@ -86,3 +86,23 @@ def test_equal_suffixes_of_any_alignment():
     got = earliest_equal(text, starts, starts, size=20)
     first: dict = {}
     assert got.tolist() == [first.setdefault(text[s : s + 20].tobytes(), int(s)) for s in starts]
+
+
+def test_passages_are_found_from_blocks_at_any_distance(monkeypatch):
+    rng = np.random.default_rng(3)
+    words = rng.integers(0, 1 << 60, 4000).astype(np.uint64)
+    offsets = np.array([0, 900, 1700, 1740, 3000, 4000])
+    docs, first = np.array([5, 2, 9, 7, 7]), np.array([0, 13, 4, 0, 1300])
+    for source, target, length in ((20, 1000, 50), (333, 1200, 49), (950, 1800, 51), (1100, 2000, 240), (500, 3100, 74), (1900, 3300, 60)):
+        words[target : target + length] = words[source : source + length]
+    for start, end in ((600, 800), (1500, 1690), (3500, 3900)):
+        words[start:end] = 1
+    holder: dict = {}
+    spans = [(row, k) for row in range(5) for k in range(offsets[row], offsets[row + 1] - 49)]
+    for row, k in spans:
+        key = words[k : k + 50].tobytes()
+        holder[key] = min(holder.get(key, 99), docs[row])
+    expected = [bool(holder[words[k : k + 50].tobytes()] < docs[row]) for row, k in spans]
+    assert earlier_passages(words, offsets, docs, first).tolist() == expected and 300 < sum(expected) < 900
+    monkeypatch.setattr(passages, "reference_blocks", lambda places, fits: np.zeros(0, dtype=np.int64))
+    assert not earlier_passages(words, offsets, docs, first).any()
