@@ -23,7 +23,11 @@ from easel.llm.textarrays import byte_values, mix, rolling_hashes, text_slices,
 from easel.session import cut_lineage
 
 #: Rows of a bucket are handled in blocks of whole anchors with at least so many bytes.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: What a row of a bucket takes besides its text.
+ROW_BYTES = 32
+#: Anchors that a task gathers before it counts them.
+ANCHORS_HELD = 1 << 17
 #: Anchors count as equally common from so many places on. Who sees that many at once knows the count
 #: and sends one sum instead of every place to the anchor's task.
 COMMON = 128
@@ -70,28 +74,38 @@ def _anchors(items: np.ndarray, offsets: np.ndarray, unit: Unit) -> tuple[np.nda
 def _anchor_counts(texts: DataFrame, unit: Unit) -> DataFrame:
     """The anchors that stand in several places: ``doc_id, at, n``, with ``n`` up to ``COMMON``."""
 
+    def count(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        hashes, docs, at = (np.concatenate(x) for x in zip(*found, strict=True))
+        anchors, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        common = counts[which] >= COMMON
+        sums = np.flatnonzero(counts >= COMMON)
+        # Places whose count is known need no company, so their own place spreads them.
+        keys = np.where(common, mix(hashes + mix(docs.view(np.uint64)) + at.astype(np.uint64)), hashes)
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.concatenate([keys, anchors[sums]]).view(np.int64)),
+                pa.concat_arrays([pa.array(docs), pa.nulls(len(sums), pa.int64())]),
+                pa.array(np.concatenate([at, np.zeros(len(sums), dtype=np.int32)])),
+                pa.array(np.concatenate([np.where(common, COMMON, 1), counts[sums]]).astype(np.int32)),
+            ],
+            names=["anchor", "doc_id", "at", "places"],
+        )
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for part in text_slices(batch.column(1)):
                 items, offsets, _ = _items(part, unit)
                 at, hashes = _anchors(items, offsets, unit)
                 rows = np.searchsorted(offsets, at, side="right") - 1
-                anchors, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-                common = counts[which] >= COMMON
-                sums = np.flatnonzero(counts >= COMMON)
-                # Places whose count is known need no company, so their own place spreads them.
-                keys = np.where(common, mix(hashes + at.astype(np.uint64)), hashes)
-                docs = pa.array(ids[part.first + rows])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([keys, anchors[sums]]).view(np.int64)),
-                        pa.concat_arrays([docs, pa.nulls(len(sums), docs.type)]),
-                        pa.array(np.concatenate([at - offsets[rows], np.zeros(len(sums), dtype=np.int64)]).astype(np.int32)),
-                        pa.array(np.concatenate([np.where(common, COMMON, 1), counts[sums]]).astype(np.int32)),
-                    ],
-                    names=["anchor", "doc_id", "at", "places"],
-                )
+                found.append((hashes, ids[part.first + rows], (at - offsets[rows]).astype(np.int32)))
+                size += len(at)
+                if size >= ANCHORS_HELD:
+                    yield count(found)
+                    found, size = [], 0
+        if found:
+            yield count(found)
 
     total = F.sum("places").over(Window.partitionBy("anchor"))
     return (
@@ -207,14 +221,15 @@ def repeated_spans(texts: DataFrame, unit: Unit, judge: Judge) -> DataFrame:
             changes = np.flatnonzero(np.diff(anchors)) + 1
             if held and held[-1].column(0)[-1].as_py() != anchors[0]:
                 changes = np.concatenate([[0], changes])
-            size += batch.nbytes
-            if size >= BLOCK_BYTES and len(changes):
-                cut = int(changes[-1])
-                if done := [b for b in (*held, batch.slice(0, cut)) if b.num_rows]:
-                    yield from sort_out(pa.Table.from_batches(done))
-                held, size = [], 0
-                batch = batch.slice(cut)
-            held.append(batch)
+            lengths = pc.binary_length(batch.column(4)).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(lengths + ROW_BYTES, dtype=np.int64)])
+            start = 0
+            while (k := int(np.searchsorted(ends[changes], ends[start] + BLOCK_BYTES - size))) < len(changes):
+                cut = int(changes[k])
+                yield from sort_out(pa.Table.from_batches([*held, batch.slice(start, cut - start)]))
+                held, size, start = [], 0, cut
+            held.append(batch.slice(start))
+            size += int(ends[-1] - ends[start])
         if held:
             yield from sort_out(pa.Table.from_batches(held))
 

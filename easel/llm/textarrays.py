@@ -1,7 +1,7 @@
 """Whole Arrow text columns as NumPy arrays: words, word hashes and rolling window hashes.
 
 Spark hands a task its rows in Arrow batches. The helpers here view the UTF-8 bytes of a batch in
-slices of about a megabyte, find the words of every text and hash words or windows with array
+slices of about a quarter megabyte, find the words of every text and hash words or windows with array
 operations, so that no Python code runs per word. Hashes have 64 bits and are the same in every
 process. A null text counts as empty.
 """
@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 # A word is a longest run of bytes other than the space and the control characters \t to \r.

@@ -64,10 +64,11 @@ def test_words(spark, rows):
     assert {r[0]: tuple(r)[1:] for r in passage_report(docs).collect()} == expected
 
 
-def test_counts_known_at_sight_change_nothing(spark, rows, monkeypatch):
+def test_early_counts_and_small_blocks_change_nothing(spark, rows, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     expected = sorted(map(tuple, repeat_report(docs).collect())), sorted(map(tuple, passage_report(docs).collect()))
-    monkeypatch.setattr(repeats, "COMMON", 3)
+    for name, value in (("COMMON", 3), ("ANCHORS_HELD", 100), ("BLOCK_BYTES", 500)):
+        monkeypatch.setattr(repeats, name, value)
     assert (sorted(map(tuple, repeat_report(docs).collect())), sorted(map(tuple, passage_report(docs).collect()))) == expected
 
 
