@@ -52,7 +52,8 @@ def earlier_passages(words: np.ndarray, offsets: np.ndarray, docs: np.ndarray, f
     if len(blocks):
         index, owner = least_of_equal(runs[blocks], docs[rows[blocks]])
         at = np.minimum(np.searchsorted(index, runs), len(index) - 1)
-        hits = np.flatnonzero(fits & (index[at] == runs) & (owner[at] < docs[rows[: len(runs)]]))
+        hits = np.flatnonzero(fits & (index[at] == runs))
+        hits = hits[owner[at[hits]] < docs[rows[hits]]]
         blocks = blocks[np.isin(runs[blocks], runs[hits])]
         # The first whole block of a passage begins after fewer words than a block has.
         for left in range(BLOCK_WORDS):
@@ -67,10 +68,11 @@ def earlier_passages(words: np.ndarray, offsets: np.ndarray, docs: np.ndarray, f
 
 
 def _repeats(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    (texts,) = text_slices(batch.column(4), slice_bytes=1 << 62)
-    words = words_of(texts)
+    # Hashing slice by slice takes memory for the words only, not for every byte of a common passage.
+    parts = [(words.hashes, np.diff(words.offsets)) for words in map(words_of, text_slices(batch.column(4)))]
+    hashes, sizes = (np.concatenate(x) for x in zip(*parts, strict=True))
     docs, first, counts = (batch.column(k).to_numpy() for k in (1, 2, 3))
-    return np.repeat(np.arange(len(counts)), counts), earlier_passages(words.hashes, words.offsets, docs, first)
+    return np.repeat(np.arange(len(counts)), counts), earlier_passages(hashes, np.concatenate([[0], np.cumsum(sizes)]), docs, first)
 
 
 def passage_report(docs: DataFrame) -> DataFrame:
