@@ -8,9 +8,10 @@ sparse ones shallow. In a family made from one original, copies may be close to
 only; so each is compared with the branch's hub as well, the member that most others share branches
 with. Sketches drop pairs that are clearly apart; the rest are confirmed on their full sets.
 
-Most families are whole after that. Where a crowded branch still holds several groups, all its members
-of different groups are compared on their full sets, in parts of bounded size, so that families whose
-members are each similar to a few others only are found as well.
+Most families are whole after that. Where a crowded branch still holds several groups, links between them
+are found exactly, through the rarest shingles of its members: similar sets have one of those in common.
+So families whose members are each similar to a few others only are found as well, and pages that share a
+template but have enough text of their own are never paired.
 """
 
 from __future__ import annotations
@@ -34,11 +35,8 @@ VALUES = TREES * LEAST_DEPTH
 NEIGHBOURS = 6
 #: Pairs whose sketches agree in fewer places than the threshold less this are clearly apart.
 SKETCH_SLACK = 0.22
-#: Members, and shingles, on each side of a part in which all members of a branch are compared.
+#: Documents that meet under one shingle are cut into parts of about so many.
 PART_MEMBERS = 1024
-PART_SHINGLES = 1 << 20
-#: Shingles that one matrix product counts.
-PRODUCT_SHINGLES = 4096
 
 
 def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
@@ -175,88 +173,88 @@ def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     )
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The ``pairs`` whose full shingle sets are similar enough."""
-    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
+def similar_pairs(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (``a, b`` and any other columns) whose full shingle sets are similar enough."""
     both = F.size(F.array_intersect("_a", "_b"))
     percent = round(100 * threshold)
     return (
         pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b")), "b")
         .join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a")), "a")
-        .where(100 * both >= percent * (F.size("_a") + F.size("_b") - both)).select("a", "b")
+        .where(100 * both >= percent * (F.size("_a") + F.size("_b") - both)).select(*pairs.columns)
     )
 
 
-def _common(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many shingles each of the ``left`` sets has in common with each of the ``right`` ones."""
-    owner = np.repeat(np.arange(len(sets)), np.diff(sets.offsets.to_numpy()))
-    _, shingle, n = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    shared = n[shingle] > 1
-    owner, shingle = owner[shared], (np.cumsum(n > 1) - 1)[shingle[shared]]
-    order = np.argsort(shingle, kind="stable")
-    owner, shingle = owner[order], shingle[order]
-    both = np.zeros((len(left), len(right)), dtype=np.int64)
-    for first in range(0, int((n > 1).sum()), PRODUCT_SHINGLES):
-        a, b = np.searchsorted(shingle, [first, first + PRODUCT_SHINGLES])
-        has = np.zeros((len(sets), PRODUCT_SHINGLES), dtype=np.float32)
-        has[owner[a:b], shingle[a:b] - first] = 1
-        both += (has[left] @ has[right].T).astype(np.int64)
-    return both
+def confirmed_links(docs: DataFrame, pairs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The ``pairs`` of documents whose full shingle sets are similar enough."""
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), words)
+    return similar_pairs(pairs, sets, threshold)
+
+
+def rarest_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each set, one of which any two similar sets have in common.
+
+    Returns ``doc_id, size, shingle, rest``, where ``rest`` counts the set's shingles from this one on, in
+    the order from rare to common. Shingles of one set only stand first in that order and are left out, so
+    a document with enough text of its own has no rows.
+    """
+    each = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    ranked = each.join(shared, "shingle").groupBy("doc_id", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("_shared")
+    )
+    own = F.col("size") - F.size("_shared")
+    needed = F.floor(F.col("size") * (100 - round(100 * threshold)) / 100).cast("int") + 1
+    rarest = F.slice("_shared", F.lit(1), F.greatest(needed - own, F.lit(0)))
+    return ranked.select("doc_id", "size", F.size("_shared").alias("_n"), F.posexplode(rarest).alias("_at", "_item")).select(
+        "doc_id", "size", F.col("_item.shingle").alias("shingle"), (F.col("_n") - F.col("_at")).alias("rest")
+    )
 
 
 def links_between_groups(
     docs: DataFrame, places: DataFrame, grouped: DataFrame, words: int, threshold: float, part_members: int
 ) -> DataFrame:
-    """Pairs ``a < b`` of groups with similar members in one crowded branch of ``places``.
+    """Pairs ``a < b`` of groups with similar members, for all members of crowded branches of ``places``.
 
-    ``grouped`` has ``doc_id, n_shingles, group``. The members outside a branch's largest group are
-    compared with all its members. Both sides are cut into parts, and each pair of parts is a task's work.
+    ``grouped`` has ``doc_id, group``. Members meet through their rarest shingles, and only where what
+    is left of both sets from there on can still make them similar. Under each shingle, members of its
+    largest group meet those of other groups only; the larger set of a pair stands in one of several parts.
     """
-    members = (
-        places.where(F.col("_n") > NEIGHBOURS + 1).select("branch", "doc_id")
-        .join(grouped.select("doc_id", "n_shingles", "group"), "doc_id")
+    members = places.where(F.col("_n") > NEIGHBOURS + 1).select("branch", "doc_id").join(
+        grouped.select("doc_id", "group"), "doc_id"
     )
-    sizes = members.groupBy("branch", "group").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles")
+    unsettled = members.groupBy("branch").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
+    members = cut_lineage(members.join(unsettled, "branch", "left_semi").select("doc_id", "group").distinct())
+    sets = cut_lineage(_sets_of(docs, members.select("doc_id"), words))
+    percent = round(100 * threshold)
+    # Of two similar sets, the smaller one has at least this much left.
+    smaller = (100 + percent) * F.col("rest") >= 2 * percent * F.col("size")
+    rows = cut_lineage(rarest_shingles(sets, threshold).join(members, "doc_id").withColumn("smaller", smaller))
+    meeting = (
+        rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("n"), F.max("smaller").alias("smaller"))
+        .groupBy("shingle").agg(
+            F.max(F.struct("n", "group"))["group"].alias("largest"), F.count(F.lit(1)).alias("groups"),
+            F.ceil(F.sum("n") / part_members).cast("int").alias("parts"), F.max("smaller").alias("_any"),
+        )
+        .where("groups > 1 and _any").select("shingle", "largest", "parts")
     )
-
-    def parts(n: F.Column, shingles: F.Column) -> F.Column:
-        return F.ceil(F.greatest(n / part_members, shingles / PART_SHINGLES)).cast("int")
-
-    largest = F.max(F.struct("n", "shingles", "group"))
-    n, shingles = F.sum("n"), F.sum("shingles")
-    unsettled = sizes.groupBy("branch").agg(
-        largest["group"].alias("largest"), F.count(F.lit(1)).alias("groups"), parts(n, shingles).alias("parts"),
-        parts(n - largest["n"], shingles - largest["shingles"]).alias("other_parts"),
-    ).where("groups > 1")
-    outside = F.col("group") != F.col("largest")
-    # A document outside the largest group stands in one row and one column of the grid of parts, others in a column.
-    row = F.when(outside, F.pmod(F.xxhash64("doc_id"), "other_parts").cast("int"))
-    column = F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int")
-    in_column = F.transform(F.sequence(F.lit(0), F.col("other_parts") - 1), lambda k: F.struct(k.alias("i"), F.col("column").alias("j")))
-    in_row = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.col("row").alias("i"), k.alias("j")))
-    dealt = cut_lineage(
-        members.join(unsettled, "branch").withColumn("row", row).withColumn("column", column)
-        .select("branch", "doc_id", "group", "row", "column", F.inline(
-            F.when(F.col("row").isNull(), in_column).otherwise(F.array_union(in_column, in_row))
-        ))
+    rows = rows.join(meeting, "shingle").withColumn("in_largest", F.col("group") == F.col("largest"))
+    right = rows.select(
+        "shingle", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"), "in_largest",
+        F.col("doc_id").alias("b"), F.col("group").alias("_b"), F.col("size").alias("b_size"), F.col("rest").alias("b_rest"),
     )
-    percent = round(100 * threshold)
-
-    def compare(part: pa.Table) -> pa.Table:
-        part = part.combine_chunks()
-        i, j, rows, columns, group = (part[c].to_numpy() for c in ("i", "j", "row", "column", "group"))
-        left, right = np.flatnonzero(rows == i), np.flatnonzero(columns == j)
-        sets = part["shingles"].chunk(0)
-        both, size = _common(sets, left, right), np.diff(sets.offsets.to_numpy())
-        near = 100 * both >= percent * (size[left][:, None] + size[right] - both)
-        at, to = np.nonzero(near & (group[left][:, None] != group[right]))
-        a, b = group[left[at]], group[right[to]]
-        pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
-
-    sets = _sets_of(docs, dealt.select("doc_id").distinct(), words)
-    return dealt.join(sets, "doc_id").groupBy("branch", "i", "j").applyInArrow(compare, "a long, b long")
+    partners = F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    left = (
+        rows.where("smaller").withColumn("in_largest", F.explode(partners))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("shingle", "part", "in_largest", F.col("doc_id").alias("a"), F.col("group").alias("_a"), "size", "rest")
+    )
+    in_order = F.struct("size", "a") < F.struct(F.col("b_size").alias("size"), F.col("b").alias("a"))
+    enough = (100 + percent) * F.least("rest", "b_rest") >= percent * (F.col("size") + F.col("b_size"))
+    pairs = (
+        left.join(right, ["shingle", "part", "in_largest"]).where((F.col("_a") != F.col("_b")) & in_order & enough)
+        .select("a", "b", F.least("_a", "_b").alias("least"), F.greatest("_a", "_b").alias("most")).distinct()
+    )
+    return similar_pairs(cut_lineage(pairs), sets, threshold).select(F.col("least").alias("a"), F.col("most").alias("b")).distinct()
 
 
 def near_copies(
@@ -268,8 +266,9 @@ def near_copies(
     text is one shingle, and one without words has none and is linked with nothing. Texts are linked
     from a Jaccard similarity of ``threshold`` (a whole percent) on. Returns ``doc_id, n_shingles,
     component_id, kept``: the smallest ``doc_id`` reachable by links, and whether it is the row's
-    own. Crowded branches are compared in parts of about ``part_members`` documents. Null texts count as empty, rows without ``doc_id`` are linked with nothing and kept, rows
-    that repeat an id and set stay as they are, and other columns are ignored.
+    own. Documents that meet under a common shingle are compared in parts of about ``part_members``. Null
+    texts count as empty, rows without ``doc_id`` are linked with nothing and kept, rows that repeat an id
+    and set stay as they are, and other columns are ignored.
     """
     signed = cut_lineage(signatures(docs, words))
     own = signed.where("n_shingles > 0 and doc_id is not null")

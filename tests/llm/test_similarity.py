@@ -6,7 +6,7 @@ from math import ceil, comb
 import numpy as np
 
 from easel.llm.fingerprints import near_fingerprints, simhash
-from easel.llm.near_copies import LEAST_DEPTH, SKETCH_SLACK, TREES, VALUES, near_copies, without_near_copies
+from easel.llm.near_copies import LEAST_DEPTH, SKETCH_SLACK, TREES, VALUES, near_copies, rarest_shingles, without_near_copies
 from easel.llm.near_vectors import cells_in_reach, near_vectors
 
 
@@ -56,6 +56,18 @@ def test_near_copies_in_families_just_under_the_threshold(spark):
         assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k in range(600)}
 
 
+def test_pages_of_one_template_with_enough_own_text_never_meet(spark):
+    template = list(range(80))
+    rows = [(k, template + [1000 * k + i for i in range(25)]) for k in range(1, 40)]
+    rows += [(50, template + [7, 8, 9]), (51, template + [-1]), (52, [5])]
+    sets = {k: set(s) for k, s in rows}
+    found = rarest_shingles(spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()], "doc_id long, shingles array<long>"), 0.8)
+    own = {k: {r.shingle for r in found.collect() if r.doc_id == k} for k in sets}
+    assert not any(own[k] for k in range(1, 40))
+    similar = [(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    assert similar == [(50, 51)] and own[50] & own[51]
+
+
 def test_sketches_drop_far_fewer_links_than_the_trees():
     for p in (0.8, 0.85):
         least = ceil((p - SKETCH_SLACK) * VALUES)
