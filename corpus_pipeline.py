@@ -2,6 +2,10 @@
 
 Each stage takes (session, documents, folder of tables) and returns a DataFrame; ``run`` writes every
 stage's result as Parquet below the shared checkpoint folder and hands it to the next.
+
+Null and empty texts pass the first three stages unless their draw is too low, and are not in the mix, nor
+are rows without ``doc_id``. Of equal texts the one with the smallest ``doc_id`` stays; rows that repeat an
+id are kept or dropped together. Extra columns stay up to the last stage, and no documents give no pieces.
 """
 
 import os

@@ -4,7 +4,7 @@ Each source gets a share of the mix in proportion to its weight, but no more tha
 ``max_epochs`` passes. What is over that is shared among the others by weight, until no source is
 above its cap. A source is then taken in whole passes plus a part of one: its documents stand in a
 seeded random order, and the part takes those at the front up to the word where the target is met.
-Everything is DataFrame expressions, and texts never travel through a shuffle.
+Everything is DataFrame expressions. The plan is made from sizes alone; only making the mix moves texts.
 """
 
 from __future__ import annotations

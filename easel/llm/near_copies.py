@@ -296,7 +296,11 @@ def near_copies(
 
 
 def without_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` but for those that are near copies of one with a smaller ``doc_id``."""
+    """The rows of ``docs`` but for those that are near copies of one with a smaller ``doc_id``.
+
+    Texts that are null, empty or without words stay, as do rows without ``doc_id`` and rows that repeat a
+    kept one; an empty table stays empty.
+    """
     gone = near_copies(docs, words, threshold).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
