@@ -30,7 +30,7 @@ BLOCK = 512
 WORDS_AT_ONCE = 4096
 
 
-def _common_weight(left: list[np.ndarray], right: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+def common_weight(left: list[np.ndarray], right: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
     """For each pair of a ``left`` and a ``right`` set of word ids, the weight of the words in both.
 
     ``weights`` belong to the words of ``left``.
@@ -72,7 +72,7 @@ def _partners(sets: DataFrame, k: int) -> DataFrame:
                 words, weights = (np.split(part.column(c).flatten().to_numpy(), cuts) for c in (2, 3))
                 here = part.column(0), part.column(1).to_numpy(), words
                 for other in (here, before) if before else (here,):
-                    common = _common_weight(words, other[2], weights)
+                    common = common_weight(words, other[2], weights)
                     scores = common / (here[1][:, None] + other[1][None, :] - common)
                     # Where one order ends and the next begins, blocks may hold a set twice.
                     name = pa.concat_arrays([here[0], other[0]]).dictionary_encode().indices.to_numpy()

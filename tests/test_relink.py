@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from easel.operators import relink
 from easel.operators.relink import alike, one_to_one, relinked
 from easel.plans import jobs
 
@@ -51,6 +52,15 @@ def test_pairs_equal_a_scan_of_all(spark, least):
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in got)
 
 
+def test_only_pairs_that_agree_leave_a_common_token(spark, monkeypatch):
+    """All keys share their rarest token, but each has one match only; made-up keys in several cells and blocks."""
+    monkeypatch.setattr(relink, "CELL", 50)
+    monkeypatch.setattr(relink, "BLOCK", 20)
+    rows = [(side == "a", f"{side}{k}", 7.0, [1, 10 + k], [2.0, 5.0], "t") for side in "ab" for k in range(120)]
+    probes = spark.createDataFrame(rows, "_left boolean, key string, weight double, ids array<long>, weights array<double>, token string")
+    assert sorted((r.a, r.b) for r in relink._sharing(probes, 0.5).collect()) == sorted((f"a{k}", f"b{k}") for k in range(120))
+
+
 def test_nothing_is_matched_twice(spark):
     rng = random.Random(5)
     pairs = {(rng.randrange(40), rng.randrange(40)): rng.randrange(5) / 5 for _ in range(300)}
