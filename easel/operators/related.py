@@ -28,6 +28,8 @@ SORTED_WORDS = 6
 BLOCK = 512
 #: Different words whose columns are held at once while a block is compared.
 WORDS_AT_ONCE = 4096
+#: Words of the products that one task sorts; with more products there are more tasks, not larger ones.
+TASK_WORDS = 1 << 21
 
 
 def common_weight(left: list[np.ndarray], right: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
@@ -89,12 +91,19 @@ def _partners(sets: DataFrame, k: int) -> DataFrame:
         chance = (F.shiftrightunsigned(F.xxhash64(word["id"], "_order"), 11) + F.lit(1)) / F.lit(2.0**53 + 1)
         return F.struct((-F.log(chance) / word["weight"]).alias("time"), word["id"].alias("id"))
 
+    # Names and partners take room too, so that each product counts as some words more.
+    words = sets.agg(F.sum(F.size("words") + 16)).first()[0] or 0
+    tasks = max(sets.sparkSession.sparkContext.defaultParallelism, ORDERS * words // TASK_WORDS + 1)
+    # Products that agree in all sorted words can still be dealt to several tasks, by their names.
+    place = "_order", "_first", "set"
     return (
         sets.withColumn("_order", F.explode(F.sequence(F.lit(1), F.lit(ORDERS))))
         .withColumn("_first", F.slice(F.array_sort(F.transform("words", time)), 1, SORTED_WORDS)["id"])
-        .repartitionByRange("_order", "_first").sortWithinPartitions("_order", "_first")
-        .select("set", "total", F.col("words.id").alias("ids"), F.col("words.weight").alias("weights"))
+        .select(*place, "total", F.col("words.id").alias("ids"), F.col("words.weight").alias("weights"))
+        .repartitionByRange(tasks, *place).sortWithinPartitions(*place)
+        .select("set", "total", "ids", "weights")
         .mapInArrow(compare, "set string, other string, score double")
+        .repartition(tasks, "set")
     )
 
 

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from easel.operators import related
 
 PRODUCT = "handle string, title string, product_type string, body_html string"
@@ -56,3 +58,12 @@ def test_equals_a_scan_of_all(spark, monkeypatch):
 def test_few_products(spark):
     assert related.related_products(spark.createDataFrame([], PRODUCT)).count() == 0
     assert related.related_products(spark.createDataFrame([("a", "Old Mill", None, None)], PRODUCT)).count() == 0
+
+
+def test_more_products_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    """Products with the same heaviest words, made up for the test, must not all meet in one task."""
+    monkeypatch.setattr(related, "TASK_WORDS", 20_000)
+    word = F.struct(F.lit(1).cast("long").alias("id"), F.lit(2.0).alias("weight"))
+    sets = spark.range(2000).select(F.col("id").cast("string").alias("set"), F.lit(8.0).alias("total"), F.array(word).alias("words"))
+    tasks = [r["count"] for r in related._partners(sets, 3).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < sum(tasks) / 12
